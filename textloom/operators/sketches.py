@@ -1,0 +1,59 @@
+"""Bounded-memory frequency sketches.
+
+``heavy_hitters`` finds frequent values in one pass with the mergeable
+Misra-Gries summary: each task keeps at most ``capacity`` counters; when a
+new batch would exceed that, every counter is lowered by the
+``(capacity + 1)``-th largest count and non-positive ones are dropped.  A
+counter then underestimates its value's count in that task by at most
+``rows / (capacity + 1)``.  Summing the task summaries per value (a normal
+shuffle with map-side partial sums) keeps the same bound over the whole
+input: ``c - T / (capacity + 1) <= counter <= c`` for ``T`` rows.
+"""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def heavy_hitters(values: DataFrame, col: str, support: float, error: float) -> DataFrame:
+    """Values of ``col`` with estimated count ``est``.
+
+    Every value with count >= ``support * T`` is returned and none with
+    count < ``(support - error) * T``; every estimate is within
+    ``error / 2 * T`` of the true count (``T`` = number of rows).  Memory
+    per task is bounded by ``capacity = ceil(2 / error)`` counters plus one
+    Arrow batch."""
+    if not 0 < error < support:
+        raise ValueError("need 0 < error < support")
+    capacity = int(math.ceil(2.0 / error))
+
+    def summarize(batches):
+        import pandas as pd
+        counters = pd.Series(dtype="int64")
+        rows = 0
+        for batch in batches:
+            column = batch[col]
+            rows += len(column)
+            merged = counters.add(column.value_counts(), fill_value=0).astype("int64")
+            if len(merged) > capacity:
+                cut = merged.nlargest(capacity + 1).iloc[-1]
+                merged = merged[merged > cut] - cut
+            counters = merged
+        out = pd.DataFrame({"value": counters.index.astype(object), "n": counters.values.astype("int64"),
+                            "rows": 0})
+        yield pd.concat([out, pd.DataFrame({"value": [None], "n": [0], "rows": [rows]})], ignore_index=True)
+
+    summaries = values.select(F.col(col)).mapInPandas(summarize, "value string, n long, rows long")
+    # At most ``capacity`` rows per task plus one row count per task; kept
+    # in the checkpoint folder so the row total and the filter read it once.
+    merged = (summaries.groupBy("value").agg(F.sum("n").alias("n"), F.sum("rows").alias("rows"))
+              .checkpoint(eager=True))
+    total_row = merged.where(F.col("value").isNull()).first()
+    total = int(total_row["rows"]) if total_row else 0
+    # The true count lies in [n, n + T / (capacity + 1)]; report the middle.
+    est = F.col("n") + F.lit(int(round(total / (2.0 * (capacity + 1)))))
+    return (merged.where(F.col("value").isNotNull() & (est >= F.lit((support - error / 2.0) * total)))
+            .select(F.col("value").alias(col), est.cast("bigint").alias("est")))

@@ -64,3 +64,17 @@ def top_word_stats(counts: DataFrame, n: int = 10) -> DataFrame:
         F.when(F.col("m") > 0, F.expr("aggregate(c, 0L, (acc, x) -> acc + (x - mean) * (x - mean)) div m"))
         .cast("bigint").alias("var"),
     )
+
+
+def approx_distinct_words(tokens: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """HyperLogLog++ estimate of the number of distinct words (one row,
+    ``estimate``); ``rsd`` is the sketch's relative standard deviation."""
+    return tokens.agg(F.approx_count_distinct("word", rsd).cast("bigint").alias("estimate"))
+
+
+def approx_top_words(tokens: DataFrame, support: float = 0.001, error: float = 0.0005) -> DataFrame:
+    """Frequent words (``word, est``) from one bounded-memory pass: every
+    word with at least ``support`` of all tokens, none below
+    ``support - error``, estimates within ``error`` of all tokens."""
+    from textloom.operators.sketches import heavy_hitters
+    return heavy_hitters(tokens, "word", support, error)

@@ -128,3 +128,14 @@ def word_stats_report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The statistics job's five named lines."""
     from textloom.operators.reports import stats_lines
     return stats_lines(top_title_statistics(spark, tables_dir))
+
+
+def approx_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated number of distinct title words after stop-word removal."""
+    return words.approx_distinct_words(title_tokens_filtered(spark, tables_dir))
+
+
+def approx_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Title words making up at least 0.1% of all tokens, with estimated
+    counts, from one bounded-memory pass."""
+    return words.approx_top_words(title_tokens_filtered(spark, tables_dir), 0.001, 0.0005)

@@ -53,7 +53,7 @@ def adjacency_pieces(lines: DataFrame, id_type: str = "bigint") -> DataFrame:
     pieces = F.filter(F.split(F.col("line"), " ", -1), lambda p: p != "")
     exploded = (lines.select(pieces.alias("pieces"))
                 .where(F.size("pieces") > 0)
-                .select(F.replace(F.col("pieces")[0], F.lit(":"), F.lit("")).alias("head"),
+                .select(F.replace(F.get(F.col("pieces"), 0), F.lit(":"), F.lit("")).alias("head"),
                         F.posexplode("pieces").alias("pos", "piece")))
     piece_id = F.when(F.col("pos") == 0, F.col("head")).otherwise(F.col("piece"))
     return exploded.select(_typed_id(F.col("head"), id_type).alias("src"),
