@@ -1,0 +1,20 @@
+from collections import Counter
+
+from pyspark.sql import functions as F
+
+from textloom.operators.sketches import heavy_hitters
+
+
+def test_heavy_hitters_bounds_on_skewed_data(spark):
+    # One value holds a third of all rows; a long tail of rare values.
+    df = spark.range(0, 60000).select(
+        F.when(F.col("id") % 3 == 0, F.lit("hot"))
+        .when(F.col("id") % 7 == 0, F.concat(F.lit("w"), (F.col("id") % 13).cast("string")))
+        .otherwise(F.concat(F.lit("r"), F.col("id").cast("string"))).alias("word")).repartition(6)
+    exact = Counter(r["word"] for r in df.collect())
+    total = sum(exact.values())
+    got = {r["word"]: r["est"] for r in heavy_hitters(df, "word", 0.01, 0.005).collect()}
+    assert all(w in got for w, c in exact.items() if c >= 0.01 * total)
+    assert all(exact[w] >= 0.005 * total for w in got)
+    assert all(abs(got[w] - exact[w]) <= 0.005 * total for w in got)
+    assert "hot" in got
