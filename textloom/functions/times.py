@@ -5,6 +5,10 @@ an AM/PM suffix.  The classic reader takes the leading five integers and
 lets out-of-range parts roll over: month 13 is January of the next year and
 day 45 runs into the following month.  Spark's own patterns reject such
 text, so the value is built arithmetically from 1 January of the year.
+
+Parsing is split in two steps so that each field is matched once:
+``time_parts`` extracts the five integers as an array, and
+``timestamp_from_parts`` builds the value from that array.
 """
 
 from __future__ import annotations
@@ -13,33 +17,37 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Leading integers: month / day / year, space, hour : minute.
-LENIENT_TIME_PATTERN = r"^(\d+)/(\d+)/(\d+) (\d+):(\d+)"
+LENIENT_TIME_PATTERN = r"^\d+/\d+/\d+ \d+:\d+"
 
 # Parts larger than this are treated as unparseable rather than overflowing.
 _MAX_PART = 1_000_000
 
 
-def _part(raw: Column, idx: int) -> Column:
-    text = F.regexp_extract(raw, LENIENT_TIME_PATTERN, idx)
-    value = text.try_cast("bigint")
-    return F.when(value <= _MAX_PART, value)
+def time_parts(raw: Column) -> Column:
+    """``[month, day, year, hour, minute]`` as BIGINTs, or NULL when ``raw``
+    does not start with ``M/D/Y H:MM``."""
+    head = F.regexp_extract(raw, LENIENT_TIME_PATTERN, 0)
+    pieces = F.split(head, "[/ :]", -1)
+    return F.when(head != "", F.transform(pieces, lambda p: p.try_cast("bigint")))
 
 
-def lenient_timestamp(raw: Column) -> Column:
-    """TIMESTAMP_NTZ for a raw log time, or NULL when it does not start with
-    ``M/D/Y H:MM``: 1 January of Y plus M-1 months, D-1 days, H hours and MM
-    minutes."""
-    month, day, year = _part(raw, 1), _part(raw, 2), _part(raw, 3)
-    hour, minute = _part(raw, 4), _part(raw, 5)
-    ok = (F.regexp_like(raw, F.lit(LENIENT_TIME_PATTERN))
-          & year.between(1, 9999) & month.isNotNull() & day.isNotNull()
-          & hour.isNotNull() & minute.isNotNull())
-    base = F.try_make_timestamp_ntz(year.cast("int"), F.lit(1), F.lit(1),
-                                    F.lit(0), F.lit(0), F.lit(0))
+def timestamp_from_parts(parts: Column) -> Column:
+    """TIMESTAMP_NTZ from ``time_parts``: 1 January of the year plus
+    month-1 months, day-1 days, hours and minutes."""
+    month, day, year, hour, minute = (F.get(parts, i) for i in range(5))
+    ok = (parts.isNotNull() & year.between(1, 9999)
+          & F.forall(parts, lambda p: p.isNotNull() & (p <= _MAX_PART)))
+    base = F.try_make_timestamp_ntz(year.cast("int"), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
     with_months = F.timestamp_add("MONTH", month - 1, base)
     total_minutes = (day - 1) * 1440 + hour * 60 + minute
-    value = F.timestamp_add("MINUTE", total_minutes, with_months)
-    return F.when(ok, value)
+    return F.when(ok, F.timestamp_add("MINUTE", total_minutes, with_months))
+
+
+def lenient_timestamp(raw: Column) -> Column:
+    """TIMESTAMP_NTZ for a raw log time, or NULL when it does not start with
+    ``M/D/Y H:MM`` (for single expressions; bulk parsing should project
+    ``time_parts`` first)."""
+    return timestamp_from_parts(time_parts(raw))
 
 
 def classic_date_string(ts: Column) -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textloom.functions.times import lenient_timestamp
+from textloom.functions.times import time_parts, timestamp_from_parts
 from textloom.sources.lines import read_lines
 
 # A record needs the appointment-made time (position 10) to be usable and
@@ -60,7 +60,9 @@ def parse_visits(lines: DataFrame, on_bad: str = "drop") -> DataFrame:
     elif on_bad != "drop":
         raise ValueError("on_bad must be 'drop' or 'error'")
     rows = rows.where(n >= MIN_FIELDS)
-    return rows.select(
+    # Two projections: the time fields are matched once each, and the
+    # timestamps are built from the extracted parts.
+    split = rows.select(
         "received_at", "line",
         _field(0).alias("visitor_last"),
         _field(1).alias("visitor_first"),
@@ -69,23 +71,33 @@ def parse_visits(lines: DataFrame, on_bad: str = "drop") -> DataFrame:
         _nonempty(_field(11)).alias("scheduled_raw"),
         _nonempty(_field(19)).alias("visitee_last"),
         _nonempty(_field(20)).alias("visitee_first"),
-        lenient_timestamp(_field(6)).alias("arrived_at"),
-        lenient_timestamp(_field(10)).alias("made_at"),
-        lenient_timestamp(_field(11)).alias("scheduled_at"),
+        time_parts(_field(6)).alias("_arrived"),
+        time_parts(_field(10)).alias("_made"),
+        time_parts(_field(11)).alias("_scheduled"),
         F.size("f").alias("fields"),
     )
+    # The parsed times come out of a one-row generator: filters on them then
+    # stay above it instead of being inlined, with the whole parse, into the
+    # scan's filter once per reference.
+    times = F.array(F.struct(
+        timestamp_from_parts(F.col("_arrived")).alias("arrived_at"),
+        timestamp_from_parts(F.col("_made")).alias("made_at"),
+        timestamp_from_parts(F.col("_scheduled")).alias("scheduled_at")))
+    return split.select(
+        "received_at", "line", "visitor_last", "visitor_first", "visitor_mid", "arrived_raw",
+        "scheduled_raw", "visitee_last", "visitee_first", F.inline(times), "fields")
 
 
 def visit_quarantine(lines: DataFrame) -> DataFrame:
     """Bad log rows with the first reason that applies: ``short`` (fewer than
     11 fields), ``no_visitee`` (11 to 20 fields) or ``bad_time`` (the
     appointment-made field is non-empty but does not parse)."""
-    rows = _with_fields(lines)
+    rows = _with_fields(lines).withColumn("_made", time_parts(_field(10)))
     n = F.size("f")
     made = _field(10)
     reason = (F.when(n < MIN_FIELDS, "short")
               .when(n < MIN_FIELDS_WITH_VISITEE, "no_visitee")
-              .when((made != "") & lenient_timestamp(made).isNull(), "bad_time"))
+              .when((made != "") & timestamp_from_parts(F.col("_made")).isNull(), "bad_time"))
     return (rows.select("received_at", "line", reason.alias("reason"))
             .where(F.col("reason").isNotNull()))
 
