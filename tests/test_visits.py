@@ -108,3 +108,20 @@ def test_quoted_comma_shifts_fields(spark):
     line = make_line('"DOE', ' JR"', "A", "1/5/2010 9:10", "1/1/2010 8:00", "1/5/2010 9:00", "HOST", "ONE")
     row = parse_visits(lines_df(spark, [(None, line)], True)).first()
     assert row["visitor_last"] == '"DOE' and row["visitor_first"] == ' JR"'
+
+
+def test_sample_job_keeps_incomplete_rows_and_a_tenth(spark, tables_dir):
+    from collections import Counter
+
+    from textloom.plans import visits as plans
+    kept = Counter(r["line"] for r in plans.incomplete_visits_with_sample(spark, tables_dir).collect())
+    incomplete = Counter(r["line"] for r in plans.incomplete_visits(spark, tables_dir).collect())
+    parsed = Counter(r["line"] for r in plans.parsed_visits(spark, tables_dir).collect())
+    complete = parsed - incomplete
+    sampled = kept - incomplete
+    assert all(kept[line] >= n for line, n in incomplete.items())
+    assert all(complete[line] >= n for line, n in sampled.items())
+    size, total = sum(sampled.values()), sum(complete.values())
+    assert abs(size - 0.1 * total) <= 5 * (0.09 * total) ** 0.5 + 1
+    ordered = [r["line"] for r in plans.incomplete_visits_with_sample(spark, tables_dir).collect()]
+    assert ordered == sorted(ordered)

@@ -2,7 +2,7 @@
 
 Only eight of the 28 positions are used.  Quotes are ordinary characters, so
 a quoted name holding a comma shifts every later field, exactly as a plain
-split would; the jobs judge such a line on its shifted fields.
+split would; such a line is read by its shifted fields.
 """
 
 from __future__ import annotations
@@ -78,7 +78,7 @@ def parse_visits(lines: DataFrame, on_bad: str = "drop") -> DataFrame:
     )
     # The parsed times come out of a one-row generator: filters on them then
     # stay above it instead of being inlined, with the whole parse, into the
-    # scan's filter once per reference.
+    # scan's filter once per use.
     times = F.array(F.struct(
         timestamp_from_parts(F.col("_arrived")).alias("arrived_at"),
         timestamp_from_parts(F.col("_made")).alias("made_at"),
