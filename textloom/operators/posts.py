@@ -96,3 +96,16 @@ def repeated_question_ids(posts: DataFrame) -> DataFrame:
                                 F.count_distinct("tag").alias("tags"),
                                 F.count_if(F.col("accepted_answer_id").isNotNull()).alias("solved_rows"))
             .where(F.col("rows") >= 2))
+
+
+def tag_case_variants(posts: DataFrame) -> DataFrame:
+    """Tags written in more than one letter case: per lower-cased tag, its
+    distinct spellings (sorted), their number and the question rows that
+    carry any of them.  The spellings of one tag are a handful, so the sets
+    merged per key stay small."""
+    q = posts.where((F.col("post_type") == 1) & F.col("tag").isNotNull())
+    return (q.groupBy(F.lower("tag").alias("tag_key"))
+            .agg(F.array_sort(F.collect_set("tag")).alias("spellings"), F.count(F.lit(1)).alias("questions"))
+            .withColumn("variants", F.size("spellings").cast("bigint"))
+            .where(F.col("variants") >= 2)
+            .select("tag_key", "variants", "spellings", "questions"))

@@ -152,3 +152,16 @@ def approx_delay_quantiles(delays: DataFrame, accuracy: int = 10_000) -> DataFra
     return (delays.groupBy("hour").agg(F.count(F.lit(1)).alias("rows"), q.alias("q"))
             .select("hour", "rows", F.col("q")[0].cast("bigint").alias("p50"),
                     F.col("q")[1].cast("bigint").alias("p90")))
+
+
+def visitor_name_variants(visits: DataFrame) -> DataFrame:
+    """Visitors written in more than one way: rows grouped by last and first
+    name trimmed and upper-cased, kept when the raw labels (last, first and
+    middle as written) differ.  Returns the normalised name, the number of
+    distinct raw labels and the rows.  The distinct count is planned on
+    ``(name, label)`` pairs first, so a common name is spread over tasks."""
+    name = F.concat(F.upper(F.trim(F.coalesce("visitor_last", F.lit("")))), F.lit(" "),
+                    F.upper(F.trim(F.coalesce("visitor_first", F.lit("")))))
+    return (visits.groupBy(name.alias("name"))
+            .agg(F.count_distinct(visitor_label()).alias("labels"), F.count(F.lit(1)).alias("visits"))
+            .where(F.col("labels") >= 2))

@@ -65,6 +65,10 @@ REPEATED_QUESTION_IDS_SQL = f"""WITH {_ANY}
 SELECT id, count(*) AS rows, count(DISTINCT tag) AS tags,
        count(*) FILTER (WHERE accepted_answer_id IS NOT NULL) AS solved_rows
 FROM posts WHERE post_type = 1 GROUP BY id HAVING count(*) >= 2"""
+TAG_CASE_VARIANTS_SQL = f"""WITH {_ANY}
+SELECT lower(tag) AS tag_key, count(DISTINCT tag) AS variants, list_sort(list(DISTINCT tag)) AS spellings,
+       count(*) AS questions
+FROM posts WHERE post_type = 1 AND tag IS NOT NULL GROUP BY lower(tag) HAVING count(DISTINCT tag) >= 2"""
 TAG_REPORT_LINES_SQL = f"""WITH {_ANY}
 SELECT position, coalesce(tag, '') || chr(9) || solved || chr(9) ||
        coalesce(CAST(CAST(round(CAST(CAST(mean_answers_solved AS VARCHAR) AS DECIMAL(38,10)), 2) AS DECIMAL(38,2)) AS VARCHAR), 'NaN')
@@ -125,3 +129,8 @@ def repeated_question_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tag_report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The per-tag report as text lines, in report order."""
     return tag_lines(tag_report(spark, tables_dir))
+
+
+def tag_case_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tags whose spellings differ only by letter case, for clean-up."""
+    return ops.tag_case_variants(posts(spark, tables_dir))

@@ -99,6 +99,10 @@ DAILY_APPOINTMENTS_SQL = f"""WITH {_VISITS_CTE}
 SELECT CAST(scheduled_at AS DATE) AS day, count(*) AS visits, count(DISTINCT visitor) AS visitors,
        count(arrived_at) AS arrived
 FROM labelled WHERE scheduled_at IS NOT NULL GROUP BY CAST(scheduled_at AS DATE)"""
+VISITOR_NAME_VARIANTS_SQL = f"""WITH {_VISITS_CTE}
+SELECT upper(trim(coalesce(visitor_last, ''))) || ' ' || upper(trim(coalesce(visitor_first, ''))) AS name,
+       count(DISTINCT visitor) AS labels, count(*) AS visits
+FROM labelled GROUP BY 1 HAVING count(DISTINCT visitor) >= 2"""
 VISITOR_SPAN_REPORT_LINES_SQL = f"""WITH {_VISITS_CTE}
 SELECT visitor || chr(9) || strftime(first_at, '%a %b %d %H:%M:%S') || ' UTC ' || strftime(first_at, '%Y')
        || ' ' || strftime(last_at, '%a %b %d %H:%M:%S') || ' UTC ' || strftime(last_at, '%Y') || ' ' || visits AS line
@@ -195,3 +199,9 @@ def punctuality_report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return punctuality_lines(hourly_punctuality(spark, tables_dir))
 
 
+
+
+def visitor_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visitors whose name is written in several ways (case, spacing, a
+    missing middle initial), for clean-up before per-visitor reports."""
+    return ops.visitor_name_variants(visits(spark, tables_dir))
