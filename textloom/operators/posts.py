@@ -10,42 +10,43 @@ from pyspark.sql import functions as F
 from textloom.operators.relational import count_strictly_below, top_k
 
 
-def questions(posts: DataFrame) -> DataFrame:
-    """One row per question id: ``id, tag, solved``.  A question is solved
-    when its accepted-answer field is non-empty, whether or not that answer
-    exists.  An id on several rows keeps the greatest ``(tag, solved)``
-    (NULL tag lowest, true above false)."""
-    q = posts.where(F.col("post_type") == 1).select(
-        "id", F.struct(F.col("tag"), F.col("accepted_answer_id").isNotNull().alias("solved")).alias("ts"))
-    return q.groupBy("id").agg(F.max("ts").alias("ts")).select("id", "ts.tag", "ts.solved")
-
-
-def answer_rows(posts: DataFrame, answer_types: Sequence[int] | None = None) -> DataFrame:
-    """Posts that count as answers: every type but 1, or only ``answer_types``."""
-    if answer_types is None:
-        return posts.where(F.col("post_type") != 1)
-    return posts.where(F.col("post_type").isin(list(answer_types)))
+def question_threads(posts: DataFrame, answer_types: Sequence[int] | None = None) -> DataFrame:
+    """One row per question id seen as a question or as an answer's parent:
+    ``qid, has_question, tag, solved, answers``.
+
+    Questions and answers are keyed by the question id and meet in one
+    aggregation -- one scan and one shuffle, no join, and a question with a
+    very large number of answers is counted map-side first.  A repeated
+    question id keeps its greatest ``(tag, solved)``."""
+    is_q = F.col("post_type") == 1
+    answer = (F.col("post_type") != 1) if answer_types is None else F.col("post_type").isin(list(answer_types))
+    keyed = (posts.where(is_q | (answer & F.col("parent_id").isNotNull()))
+             .select(F.when(is_q, F.col("id")).otherwise(F.col("parent_id")).alias("qid"),
+                     is_q.alias("is_q"),
+                     F.when(is_q, F.struct(F.col("tag"), F.col("accepted_answer_id").isNotNull().alias("solved")))
+                     .alias("q")))
+    threads = keyed.groupBy("qid").agg(F.max(F.col("is_q").cast("int")).alias("has_question"),
+                                       F.max("q").alias("q"),
+                                       F.count_if(~F.col("is_q")).alias("answers"))
+    return threads.select("qid", "has_question", F.col("q.tag").alias("tag"),
+                          F.col("q.solved").alias("solved"), "answers")
 
 
 def question_answer_counts(posts: DataFrame, answer_types: Sequence[int] | None = None,
                            on_orphan: str = "drop") -> DataFrame:
     """``id, tag, solved, answers`` per question, zero answers included.
 
-    Answers are counted per parent id before the join, so a question with
-    very many answers arrives at the join as a single row.  Answers whose
-    parent is no question are dropped, or fail the job with
+    Answers whose parent is no question are dropped, or fail the job with
     ``on_orphan='error'``."""
-    qs = questions(posts)
-    per_parent = (answer_rows(posts, answer_types).where(F.col("parent_id").isNotNull())
-                  .groupBy(F.col("parent_id").alias("id")).agg(F.count(F.lit(1)).alias("answers")))
+    threads = question_threads(posts, answer_types)
     if on_orphan == "error":
-        orphans = per_parent.join(qs, "id", "left_anti").limit(1).collect()
+        orphans = threads.where(F.col("has_question") == 0).limit(1).collect()
         if orphans:
-            raise ValueError(f"answer without a question: parent id {orphans[0]['id']}")
+            raise ValueError(f"answer without a question: parent id {orphans[0]['qid']}")
     elif on_orphan != "drop":
         raise ValueError("on_orphan must be 'drop' or 'error'")
-    return (qs.join(per_parent, "id", "left")
-            .select("id", "tag", "solved", F.coalesce("answers", F.lit(0)).cast("bigint").alias("answers")))
+    return (threads.where(F.col("has_question") == 1)
+            .select(F.col("qid").alias("id"), "tag", "solved", F.col("answers").cast("bigint").alias("answers")))
 
 
 def tag_stats(counts: DataFrame) -> DataFrame:

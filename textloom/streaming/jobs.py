@@ -243,17 +243,7 @@ def run_tag_report(spark: SparkSession, source_dir: str, state_dir: str, result_
     and its answers share the question id as key, so an answer that comes
     first waits in the state until its question arrives."""
     posts = parse_posts(line_stream(spark, source_dir, fmt, max_files_per_trigger=max_files_per_trigger))
-    is_q = F.col("post_type") == 1
-    answer = (F.col("post_type") != 1) if answer_types is None else F.col("post_type").isin(list(answer_types))
-    keyed = (posts.where(is_q | (answer & F.col("parent_id").isNotNull()))
-             .withColumn("qid", F.when(is_q, F.col("id")).otherwise(F.col("parent_id"))))
-    threads = keyed.groupBy("qid").agg(
-        F.max(is_q.cast("int")).alias("has_question"),
-        F.max(F.when(is_q, F.struct(F.col("tag"), F.col("accepted_answer_id").isNotNull().alias("solved"))))
-        .alias("q"),
-        F.count_if(~is_q).alias("answers"))
-    flat = threads.select("qid", "has_question", F.col("q.tag").alias("tag"),
-                          F.col("q.solved").alias("solved"), "answers")
+    flat = post_ops.question_threads(posts, answer_types)
     return _start(flat, state_dir, "update", _to_table(result_dir), available_now)
 
 
