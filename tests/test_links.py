@@ -73,3 +73,13 @@ def test_non_integer_id_fails(spark):
 def test_string_ids(spark):
     g = parse_adjacency(lines_df(spark, ["A: B C", "C:"]), id_type="string")
     assert sorted(tuple(r) for r in g.edges.collect()) == [("A", "B"), ("A", "C")]
+
+
+def test_counts_below_with_tolerance(spark):
+    from textloom.operators.relational import count_clearly_below, count_strictly_below
+    df = spark.createDataFrame([("a", 1.0), ("b", 1.0 + 1e-13), ("c", 2.0), ("d", 2.0), ("e", 3.0), ("f", 1.0 + 1e-9)],
+                               "node string, rank double")
+    exact = {r["node"]: r["below"] for r in count_strictly_below(df, "rank").collect()}
+    assert exact == {"a": 0, "b": 1, "f": 2, "c": 3, "d": 3, "e": 5}
+    loose = {r["node"]: r["below"] for r in count_clearly_below(df, "rank", 1e-12).collect()}
+    assert loose == {"a": 0, "b": 0, "f": 2, "c": 3, "d": 3, "e": 5}

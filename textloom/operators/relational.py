@@ -29,20 +29,20 @@ def total_sort(df: DataFrame, order_by: Sequence[Column]) -> DataFrame:
     return df.orderBy(*order_by)
 
 
-def count_strictly_below(df: DataFrame, value: str, out: str = "below") -> DataFrame:
-    """Add ``out`` = number of rows of ``df`` whose ``value`` is strictly
-    smaller.  Equal values share a count and gaps follow (1, 2, 2, 4 give 0,
-    1, 1, 3).
+def weight_below(values: DataFrame, value: str, weight: str | None = None, out: str = "below") -> DataFrame:
+    """For every distinct ``value``: ``out`` = total ``weight`` (or number)
+    of rows whose value is strictly smaller.
 
     The work stays distributed: a histogram of distinct values is range
-    partitioned, each range computes its local running sum, and the per-range
-    totals (one row per partition) give each range its offset.  The
-    range-partitioned histogram is checkpointed so that both uses of it see
-    the same range assignment."""
-    spark = df.sparkSession
+    partitioned, each range computes its local running sum, and the
+    per-range totals (one row per partition) give each range its offset.
+    The range-partitioned histogram is checkpointed so that both uses of it
+    see the same range assignment."""
+    spark = values.sparkSession
     shared_work_dir(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    hist = df.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
+    w = F.col(weight) if weight else F.lit(1)
+    hist = values.groupBy(value).agg(F.sum(w).cast("bigint").alias("_n"))
     ranged = (hist.repartitionByRange(parts, F.col(value))
               .withColumn("_range", F.spark_partition_id())
               .checkpoint())
@@ -52,14 +52,25 @@ def count_strictly_below(df: DataFrame, value: str, out: str = "below") -> DataF
     earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("_range", F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_offset"))
     # One row per range partition: a size fixed by the partition count.
-    ranks = (local.join(F.broadcast(offsets), "_range")
-             .select(value, (F.col("_offset") + F.col("_before")).cast("bigint").alias(out)))
-    return df.join(ranks, value)
+    return (local.join(F.broadcast(offsets), "_range")
+            .select(value, (F.col("_offset") + F.col("_before")).cast("bigint").alias(out)))
+
+
+def count_strictly_below(df: DataFrame, value: str, out: str = "below") -> DataFrame:
+    """Add ``out`` = number of rows of ``df`` whose ``value`` is strictly
+    smaller.  Equal values share a count and gaps follow (1, 2, 2, 4 give 0,
+    1, 1, 3).  See ``weight_below`` for how it is distributed."""
+    return df.join(weight_below(df.select(value), value, out=out), value)
 
 
-def relative_key(value: Column, digits: int = 12) -> Column:
-    """Round a positive double to ``digits`` significant digits, so values
-    equal within about 10**-digits relative compare equal."""
-    exponent = F.floor(F.log10(F.abs(value)))
-    scale = F.pow(F.lit(10.0), exponent)
-    return F.when(value == 0, F.lit(0.0)).otherwise(F.round(value / scale, digits - 1) * scale)
+def count_clearly_below(df: DataFrame, value: str, rel: float, out: str = "below") -> DataFrame:
+    """Add ``out`` = number of rows whose positive ``value`` is below this
+    row's by more than ``rel`` of this row's value, so values equal within
+    ``rel`` relative count as equal.  Each row adds a probe at
+    ``value * (1 - rel)`` with weight 0, and its count is the weight below
+    the probe."""
+    probe = F.col(value) * F.lit(1.0 - rel)
+    marks = (df.select(F.col(value).alias("_v"), F.lit(1).alias("_w"))
+             .unionByName(df.select(probe.alias("_v"), F.lit(0).alias("_w"))))
+    below = weight_below(marks, "_v", "_w", out)
+    return df.withColumn("_v", probe).join(below, "_v").drop("_v")
