@@ -72,3 +72,17 @@ def test_ordered_single_file(spark, tmp_path):
     parts = sorted(p for p in (tmp_path / "ordered").iterdir() if p.name.startswith("part-"))
     assert len(parts) == 1
     assert parts[0].read_text().splitlines() == [f"line {i:03d}" for i in reversed(range(50))]
+
+
+def test_write_report_layouts(spark, tmp_path):
+    from textloom.sources.reports import write_report
+    counts = spark.createDataFrame([("quick", 6), ("fox", 3), ("dog", 2)], "word string, count bigint")
+    write_report(counts, str(tmp_path / "tsv"), order_by=[F.col("count").asc()], columns=["word", "count"])
+    parts = [p for p in (tmp_path / "tsv").iterdir() if p.name.startswith("part-")]
+    assert parts[0].read_text().splitlines() == ["dog\t2", "fox\t3", "quick\t6"]
+    stats = spark.createDataFrame([(3, 11, 2, 6, 3)], "mean bigint, sum bigint, min bigint, max bigint, var bigint")
+    write_report(stats, str(tmp_path / "stats"), layout="stats")
+    parts = [p for p in (tmp_path / "stats").iterdir() if p.name.startswith("part-")]
+    assert parts[0].read_text().splitlines()[0] == "Mean\t3"
+    with pytest.raises(ValueError):
+        write_report(stats, str(tmp_path / "x"), layout="nope")

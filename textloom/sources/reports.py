@@ -26,3 +26,37 @@ def write_lines(lines: DataFrame, path: str, mode: str = "errorifexists",
     elif single_file:
         out = out.coalesce(1)
     out.write.mode(mode).text(path)
+
+
+def write_report(df: DataFrame, path: str, layout: str = "tsv", mode: str = "errorifexists",
+                 order_by: Sequence[Column] | None = None, columns: Sequence[str] | None = None) -> None:
+    """Write a result in one of the report layouts:
+
+    * ``tsv`` -- ``columns`` (default: all) joined by tabs;
+    * ``stats`` -- five lines ``Name TAB value`` (Mean, Sum, Min, Max, Var);
+    * ``span`` -- ``visitor TAB first last count`` with classic long dates;
+    * ``punctuality`` -- ``hour TAB appointmentsCount=..., ...``;
+    * ``tags`` -- ``tag TAB solved TAB m1 TAB | TAB unsolved TAB m2``.
+
+    ``order_by`` (for ``tsv``) and the fixed orders of ``stats`` and
+    ``tags`` write one ordered file; other layouts write unordered parts."""
+    from pyspark.sql import functions as F
+
+    from textloom.operators import reports
+    if layout == "tsv":
+        cols = list(columns or df.columns)
+        if order_by is None:
+            write_lines(reports.tsv_lines(df, cols), path, mode)
+        else:
+            write_lines(reports.tsv_lines(df, cols, keep=df.columns), path, mode,
+                        order_by=order_by, single_file=True)
+    elif layout == "stats":
+        write_lines(reports.stats_lines(df), path, mode, order_by=[F.col("seq")], single_file=True)
+    elif layout == "span":
+        write_lines(reports.span_lines(df), path, mode)
+    elif layout == "punctuality":
+        write_lines(reports.punctuality_lines(df), path, mode)
+    elif layout == "tags":
+        write_lines(reports.tag_lines(df), path, mode, order_by=[F.col("position")], single_file=True)
+    else:
+        raise ValueError(f"unknown layout {layout!r}")
