@@ -107,3 +107,11 @@ def test_suite_over_tables(spark, data_root, tmp_path):
     got = {r["job"]: r["lines"] for r in result.collect()}
     assert set(got) == set(jobs.JOBS)
     assert got["top_titles"] == 10 and got["top_title_statistics"] == 5 and got["hourly_punctuality"] <= 24
+
+
+def test_suite_command_over_text_inputs(inputs, tmp_path, capsys):
+    args = ["suite"] + [a for opt, path in inputs.items() for a in ("--" + opt.replace("_", "-"), path)]
+    assert jobs.main(args + ["--output", str(tmp_path / "all")]) == 0
+    printed = dict(line.split("\t")[:2] for line in capsys.readouterr().out.splitlines())
+    assert set(printed) == set(jobs.JOBS)
+    assert printed["title_count"] == "4" and printed["orphan_pages"] == "4"

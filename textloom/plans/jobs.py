@@ -182,12 +182,22 @@ def main(argv: list[str] | None = None) -> int:
             p.add_argument("--state-dir", dest="state_dir")
         if "single_file" in params:
             p.add_argument("--single-file", action="store_true", dest="single_file")
+    suite = sub.add_parser("suite", help="Run every job, each into OUTPUT/<job>.")
+    for opt in ["titles", "stop_words", "delimiters", "links", "league", "visits", "posts"]:
+        suite.add_argument("--" + opt.replace("_", "-"), required=True, dest=opt)
+    suite.add_argument("--output", required=True)
     args = vars(parser.parse_args(argv))
     name = args.pop("job")
-    fn = JOBS[name][0]
-    kwargs = {k: v for k, v in args.items() if v is not None}
     from textloom.session import build_session
     spark = build_session(app_name=f"textloom-{name}")
+    if name == "suite":
+        from textloom.plans.suite import run_jobs
+        root = args.pop("output")
+        for row in run_jobs(spark, args, root).orderBy("job").collect():
+            print(f"{row['job']}\t{row['lines']}\t{row['output']}")
+        return 0
+    fn = JOBS[name][0]
+    kwargs = {k: v for k, v in args.items() if v is not None}
     fn(spark, **kwargs)
     return 0
 

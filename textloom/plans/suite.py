@@ -24,12 +24,20 @@ INPUT_TABLES = {
 
 
 def run_report_suite(spark: SparkSession, tables_dir: str, output_root: str) -> DataFrame:
-    """Run all fourteen report jobs, each into ``output_root/<job>``, and
+    """Run all fourteen report jobs over the line tables of ``tables_dir``,
+    each into ``output_root/<job>``; see ``run_jobs``."""
+    paths = {opt: table_path(tables_dir, table) for opt, table in INPUT_TABLES.items()}
+    return run_jobs(spark, paths, output_root)
+
+
+def run_jobs(spark: SparkSession, inputs: dict[str, str], output_root: str) -> DataFrame:
+    """Run all fourteen report jobs with the input paths in ``inputs``
+    (keys as in ``INPUT_TABLES``), each into ``output_root/<job>``, and
     return ``job, output, lines`` counted from the written folders."""
     root = output_root.rstrip("/")
     written = []
-    for name, (fn, inputs) in jobs.JOBS.items():
-        kwargs = {opt: table_path(tables_dir, INPUT_TABLES[opt]) for opt in inputs}
+    for name, (fn, needs) in jobs.JOBS.items():
+        kwargs = {opt: inputs[opt] for opt in needs}
         out = f"{root}/{name}"
         fn(spark, output=out, **kwargs)
         written.append((name, out))
