@@ -96,3 +96,16 @@ def test_top_pairs_stream_equals_batch(spark, tmp_path, files_per_batch):
     got = [tuple(r) for r in jobs.top_visit_pairs_result(spark, f"{folder}/result").orderBy("position").collect()]
     batch = ops.top_visit_pairs(ops.visit_pair_counts(parse_visits(lines_df(spark, rows, True))), 5)
     assert got == [tuple(r) for r in batch.orderBy("position").collect()]
+
+
+def test_replayed_batch_reads_once(spark, tmp_path):
+    from textloom.streaming.results import read_all, read_latest, write_batch
+    table = str(tmp_path / "table")
+    rows = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v bigint")
+    write_batch(rows, table, 0)
+    write_batch(rows, table, 0)
+    write_batch(spark.createDataFrame([("a", 5)], "k string, v bigint"), table, 1)
+    assert sorted(tuple(r) for r in read_all(spark, table, "k string, v bigint").collect()) == [
+        ("a", 1), ("a", 5), ("b", 2)]
+    assert sorted(tuple(r) for r in read_latest(spark, table, ["k"], "k string, v bigint").collect()) == [
+        ("a", 5), ("b", 2)]

@@ -4,6 +4,6 @@ Every stream keeps its progress and aggregation state in a state folder
 (the query's checkpoint location), so a stopped stream restarted with the
 same folder resumes without losing or repeating input.  Results go to an
 updatable result table: each micro-batch writes the rows it changed into
-its own ``batch=<id>`` folder, replacing that folder if the batch is run
-again, and a reader takes the newest row per key.
+its own ``batch=<id>`` folder (a replayed batch adds an identical attempt
+rather than deleting anything), and a reader takes the newest row per key.
 """

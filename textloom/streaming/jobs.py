@@ -23,7 +23,7 @@ from textloom.operators import visits as visit_ops
 from textloom.operators import words
 from textloom.sources.posts import parse_posts
 from textloom.sources.visits import parse_visits
-from textloom.streaming.results import read_all, read_latest, write_batch
+from textloom.streaming.results import read_all, read_batch_before, read_latest, write_batch
 from textloom.streaming.sources import line_stream
 
 # A day's appointment count closes this many days after the day ends.
@@ -95,22 +95,6 @@ def hourly_punctuality_result(spark: SparkSession, result_dir: str) -> DataFrame
                        "mean_late DOUBLE, early BIGINT, mean_early DOUBLE")
 
 
-def _latest_batch_dir(spark: SparkSession, table_dir: str, before: int) -> str | None:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(table_dir)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return None
-    ids = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("batch="):
-            i = int(name.split("=", 1)[1])
-            if i < before and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                ids.append(i)
-    return f"{table_dir.rstrip('/')}/batch={max(ids)}" if ids else None
-
-
 def run_top_visit_pairs(spark: SparkSession, source_dir: str, state_dir: str, result_dir: str,
                         n: int = 10, max_files_per_trigger: int | None = None,
                         available_now: bool = True) -> StreamingQuery:
@@ -122,10 +106,10 @@ def run_top_visit_pairs(spark: SparkSession, source_dir: str, state_dir: str, re
     counts = visit_ops.visit_pair_counts(_visits(spark, source_dir, max_files_per_trigger))
 
     def sink(changed: DataFrame, batch_id: int) -> None:
-        prev_dir = _latest_batch_dir(spark, result_dir, batch_id)
+        previous = read_batch_before(spark, result_dir, batch_id)
         candidates = changed.select("pair", "visits")
-        if prev_dir:
-            candidates = candidates.unionByName(spark.read.parquet(prev_dir).select("pair", "visits"))
+        if previous is not None:
+            candidates = candidates.unionByName(previous.select("pair", "visits"))
         best = candidates.groupBy("pair").agg(F.max("visits").alias("visits"))
         write_batch(visit_ops.top_visit_pairs(best, n), result_dir, batch_id)
 
@@ -133,10 +117,10 @@ def run_top_visit_pairs(spark: SparkSession, source_dir: str, state_dir: str, re
 
 
 def top_visit_pairs_result(spark: SparkSession, result_dir: str) -> DataFrame:
-    latest = _latest_batch_dir(spark, result_dir, 1 << 62)
+    latest = read_batch_before(spark, result_dir, 1 << 62)
     if latest is None:
         return spark.createDataFrame([], "position INT, pair STRING, visits BIGINT")
-    return spark.read.parquet(latest).select("position", "pair", "visits")
+    return latest.select("position", "pair", "visits")
 
 
 def run_visit_log_upsert(spark: SparkSession, source_dir: str, state_dir: str, result_dir: str,

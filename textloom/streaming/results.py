@@ -1,7 +1,15 @@
-"""The updatable result table shared by the streaming jobs."""
+"""The updatable result table shared by the streaming jobs.
+
+Layout: ``<table>/batch=<id>/attempt=<uuid>/`` holds the rows micro-batch
+``id`` changed.  A replayed batch writes a new attempt next to the old one
+instead of deleting it; readers take exactly one complete attempt (the
+first by name with a ``_SUCCESS`` marker) per batch, and replays write the
+same rows, so the table reads the same either way.
+"""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,26 +19,49 @@ BATCH_COL = "batch"
 
 
 def write_batch(changed: DataFrame, table_dir: str, batch_id: int) -> None:
-    """Store the rows a micro-batch changed.  A replayed batch rewrites its
-    own folder with the same rows, so replays leave the table unchanged."""
-    changed.write.mode("overwrite").parquet(f"{table_dir.rstrip('/')}/{BATCH_COL}={int(batch_id)}")
+    """Store the rows a micro-batch changed in a fresh attempt folder."""
+    path = f"{table_dir.rstrip('/')}/{BATCH_COL}={int(batch_id)}/attempt={uuid.uuid4().hex}"
+    changed.write.mode("errorifexists").parquet(path)
 
 
-def table_exists(spark: SparkSession, table_dir: str) -> bool:
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(table_dir)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(path) and any(
-        s.getPath().getName().startswith(f"{BATCH_COL}=") for s in fs.listStatus(path))
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
+
+
+def committed_batches(spark: SparkSession, table_dir: str) -> dict[int, str]:
+    """Batch id -> the path of its chosen complete attempt."""
+    fs, root, jvm = _fs(spark, table_dir)
+    if not fs.exists(root):
+        return {}
+    chosen = {}
+    for batch in fs.listStatus(root):
+        name = batch.getPath().getName()
+        if not name.startswith(f"{BATCH_COL}="):
+            continue
+        attempts = sorted(a.getPath().toString() for a in fs.listStatus(batch.getPath())
+                          if a.getPath().getName().startswith("attempt=")
+                          and fs.exists(jvm.org.apache.hadoop.fs.Path(a.getPath(), "_SUCCESS")))
+        if attempts:
+            chosen[int(name.split("=", 1)[1])] = attempts[0]
+    return chosen
+
+
+def _read(spark: SparkSession, table_dir: str, schema: str, batches: dict[int, str]) -> DataFrame | None:
+    if not batches:
+        return None
+    return (spark.read.option("basePath", table_dir).parquet(*batches.values())
+            .drop("attempt"))
 
 
 def read_latest(spark: SparkSession, table_dir: str, keys: Sequence[str], schema: str) -> DataFrame:
     """The current table: for every key, the row of the newest batch.
 
     ``schema`` (DDL) gives the columns when no batch has been written."""
-    if not table_exists(spark, table_dir):
+    rows = _read(spark, table_dir, schema, committed_batches(spark, table_dir))
+    if rows is None:
         return spark.createDataFrame([], schema)
-    rows = spark.read.parquet(table_dir)
     values = [c for c in rows.columns if c not in keys and c != BATCH_COL]
     latest = rows.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.col(BATCH_COL)).alias("_row"))
@@ -39,6 +70,15 @@ def read_latest(spark: SparkSession, table_dir: str, keys: Sequence[str], schema
 
 def read_all(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
     """Every row appended to an append-only batch table (side outputs)."""
-    if not table_exists(spark, table_dir):
+    rows = _read(spark, table_dir, schema, committed_batches(spark, table_dir))
+    if rows is None:
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(table_dir).drop(BATCH_COL)
+    return rows.drop(BATCH_COL)
+
+
+def read_batch_before(spark: SparkSession, table_dir: str, before: int) -> DataFrame | None:
+    """The rows of the newest committed batch older than ``before``."""
+    older = {b: p for b, p in committed_batches(spark, table_dir).items() if b < before}
+    if not older:
+        return None
+    return spark.read.parquet(older[max(older)])
