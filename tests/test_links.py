@@ -83,3 +83,10 @@ def test_counts_below_with_tolerance(spark):
     assert exact == {"a": 0, "b": 1, "f": 2, "c": 3, "d": 3, "e": 5}
     loose = {r["node"]: r["below"] for r in count_clearly_below(df, "rank", 1e-12).collect()}
     assert loose == {"a": 0, "b": 0, "f": 2, "c": 3, "d": 3, "e": 5}
+
+
+def test_league_list_rejects_non_integers(spark):
+    from textloom.sources.lines import lookup_values
+    assert sorted(r[0] for r in lookup_values(lines_df(spark, ["3", "1", "3"]), "bigint").collect()) == [1, 3]
+    with pytest.raises(Exception):
+        lookup_values(lines_df(spark, ["3", "x1"]), "bigint").collect()

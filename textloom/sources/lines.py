@@ -61,8 +61,9 @@ def lookup_values(lines: DataFrame, dtype: str = "string") -> DataFrame:
     if dtype == "string":
         value = F.col("line")
     else:
-        # A plain cast fails the job on non-integer text under ANSI mode.
-        value = F.col("line").cast(dtype)
+        # Fails the job on a line that is not of ``dtype``, with ANSI mode on or off.
+        value = F.coalesce(F.col("line").try_cast(dtype), F.raise_error(
+            F.concat(F.lit("list entry is not of type " + dtype + ": "), F.col("line"))).cast(dtype))
     return lines.select(value.alias("value")).distinct()
 
 
