@@ -20,10 +20,14 @@ def delimiter_class(delimiters: str) -> str:
     return f"[^{escaped}]+"
 
 
+# Characters stripped from both ends of a token: U+0000 to U+0020.
+CONTROL_AND_SPACE = "".join(chr(c) for c in range(0x21))
+
+
 def strip_controls(col: Column) -> Column:
     """Remove leading and trailing characters U+0000 to U+0020 (``trim``
     alone would leave tabs and other control characters)."""
-    return F.regexp_replace(col, r"^[\x00-\x20]+|[\x00-\x20]+$", "")
+    return F.btrim(col, F.lit(CONTROL_AND_SPACE))
 
 
 def token_array(line: Column, delimiters: str) -> Column:
