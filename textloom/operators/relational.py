@@ -40,10 +40,11 @@ def weight_below(values: DataFrame, value: str, weight: str | None = None, out:
     see the same range assignment."""
     spark = values.sparkSession
     shared_work_dir(spark)
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     w = F.col(weight) if weight else F.lit(1)
     hist = values.groupBy(value).agg(F.sum(w).cast("bigint").alias("_n"))
-    ranged = (hist.repartitionByRange(parts, F.col(value))
+    # No fixed count: adaptive execution may merge neighbouring ranges of a
+    # small histogram, which keeps the ranges in order.
+    ranged = (hist.repartitionByRange(F.col(value))
               .withColumn("_range", F.spark_partition_id())
               .checkpoint())
     before = Window.partitionBy("_range").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
@@ -51,7 +52,7 @@ def weight_below(values: DataFrame, value: str, weight: str | None = None, out:
     totals = ranged.groupBy("_range").agg(F.sum("_n").alias("_total"))
     earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("_range", F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_offset"))
-    # One row per range partition: a size fixed by the partition count.
+    # One row per range partition: bounded by the shuffle partition count.
     return (local.join(F.broadcast(offsets), "_range")
             .select(value, (F.col("_offset") + F.col("_before")).cast("bigint").alias(out)))
 
