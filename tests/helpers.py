@@ -1,4 +1,3 @@
-import datetime
 import decimal
 import math
 
@@ -22,5 +21,3 @@ def rows(items):
 def as_dict(df, key, value):
     return {r[key]: r[value] for r in df.collect()}
 
-
-__all__ = ["rows", "as_dict", "datetime"]

@@ -7,7 +7,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-
 from textloom.operators import visits as ops
 from textloom.operators.reports import punctuality_lines, span_lines
 from textloom.plans import tables
