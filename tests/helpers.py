@@ -16,8 +16,3 @@ def _key(row):
 
 def rows(items):
     return sorted((tuple(norm(v) for v in r) for r in items), key=_key)
-
-
-def as_dict(df, key, value):
-    return {r[key]: r[value] for r in df.collect()}
-

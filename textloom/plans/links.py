@@ -66,6 +66,7 @@ SELECT
 
 
 def graph(spark: SparkSession, tables_dir: str) -> Graph:
+    """The link file of ``tables_dir`` parsed into pages and links (integer ids)."""
     return parse_adjacency(tables.lines(spark, tables_dir, "link_lines"))
 
 
@@ -80,50 +81,62 @@ def adjacency_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def page_in_degree(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """In-links of every page that has any, repeated links and self-links included."""
     return links.in_degree(graph(spark, tables_dir).edges)
 
 
 def page_out_degree(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Out-links and declaring lines of every declared page, zero included."""
     return links.out_degree(graph(spark, tables_dir))
 
 
 def orphan_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ids mentioned exactly once in the link file, as a line head or as a target."""
     return links.orphan_pages(graph(spark, tables_dir))
 
 
 def orphan_pages_declared_only(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Declared pages that no link points to."""
     return links.orphan_pages_declared_only(graph(spark, tables_dir))
 
 
 def top_popular_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten pages with the most in-links, highest first."""
     return links.top_linked_pages(graph(spark, tables_dir).edges, 10)
 
 
 def league_members(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The league: distinct page ids of the league list."""
     return tables.league(spark, tables_dir)
 
 
 def league_link_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """In-links of league members, counting links from any page."""
     return links.league_link_counts(graph(spark, tables_dir).edges, tables.league(spark, tables_dir))
 
 
 def popularity_league(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each linked league member, the number of linked members with fewer in-links."""
     return links.league_rank(graph(spark, tables_dir).edges, tables.league(spark, tables_dir))
 
 
 def league_rank_with_unlinked(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """League ranks where members without in-links take part with a count of zero."""
     return links.league_rank(graph(spark, tables_dir).edges, tables.league(spark, tables_dir),
                              include_unlinked=True)
 
 
 def dead_end_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Declared pages without out-links (where link-based rank leaks), with their in-links."""
     return links.dead_end_pages(graph(spark, tables_dir))
 
 
 def dangling_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Link targets no line declares, with their in-links and distinct linking pages."""
     return links.dangling_targets(graph(spark, tables_dir))
 
 
 def link_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One-row profile of the link file: lines, pages, links and their irregularities."""
     lines = tables.lines(spark, tables_dir, "link_lines")
     return links.link_quality_summary(lines, parse_adjacency(lines))

@@ -78,6 +78,7 @@ FROM report"""
 
 
 def posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The post dump of ``tables_dir`` as typed rows."""
     return parse_posts(tables.lines(spark, tables_dir, "post_lines"))
 
 
@@ -107,22 +108,27 @@ def tag_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tag_report_type2(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The per-tag report counting only type-2 posts as answers."""
     return ops.tag_report(question_answer_counts_type2(spark, tables_dir))
 
 
 def unanswered_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Questions without any answer, with tag and solved flag, for follow-up."""
     return ops.unanswered_questions(question_answer_counts(spark, tables_dir))
 
 
 def top_answered_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten questions with the most answers."""
     return ops.top_answered_questions(question_answer_counts(spark, tables_dir), 10)
 
 
 def orphan_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Non-question posts whose parent is missing or no question; the report drops them."""
     return ops.orphan_answers(posts(spark, tables_dir))
 
 
 def repeated_question_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Question ids on several lines: rows, distinct tags and rows with an accepted answer."""
     return ops.repeated_question_ids(posts(spark, tables_dir))
 
 

@@ -109,10 +109,12 @@ FROM span"""
 
 
 def visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The visitor log of ``tables_dir`` as parsed rows (with the field count)."""
     return parse_visits(tables.lines(spark, tables_dir, "visit_lines"))
 
 
 def delays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Arrival delays of the parsed log (all parsed columns kept)."""
     return ops.arrival_delays(visits(spark, tables_dir))
 
 
@@ -127,18 +129,22 @@ def visit_line_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def visit_pair_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per visitor/visitee name pair."""
     return ops.visit_pair_counts(visits(spark, tables_dir))
 
 
 def top_visit_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten most frequent visitor/visitee pairs, listed in ascending order."""
     return ops.top_visit_pairs(visit_pair_counts(spark, tables_dir), 10)
 
 
 def visitor_span(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per visitor: first and last appointment-made time and the number of rows."""
     return ops.visitor_span(visits(spark, tables_dir))
 
 
 def incomplete_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every log row missing an arrival or appointment time."""
     return ops.incomplete_visits(visits(spark, tables_dir)).select("received_at", "line")
 
 
@@ -158,6 +164,7 @@ def keyed_visit_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def arrival_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Minutes from appointment to arrival per row with both times, labelled late, early or on time."""
     return delays(spark, tables_dir).select("received_at", "line", "hour", "delay_minutes", "status")
 
 
@@ -167,34 +174,42 @@ def hourly_punctuality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def visitee_punctuality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Punctuality of each host's visitors: counts and mean delays per visitee."""
     return ops.visitee_punctuality(delays(spark, tables_dir))
 
 
 def top_visitees(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten hosts with the most rows, with their distinct visitors."""
     return ops.top_visitees(visits(spark, tables_dir), 10)
 
 
 def top_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten visitors with the most rows, with their first and last made times."""
     return ops.top_visitors(visitor_span(spark, tables_dir), 10)
 
 
 def daily_appointments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per appointment day: rows, distinct visitors and rows with a recorded arrival."""
     return ops.daily_appointments(visits(spark, tables_dir))
 
 
 def approx_distinct_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated number of distinct visitors (HyperLogLog++)."""
     return ops.approx_distinct_visitors(visits(spark, tables_dir))
 
 
 def approx_delay_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per appointment hour: rows and approximate median and 90th percentile delay."""
     return ops.approx_delay_quantiles(delays(spark, tables_dir))
 
 
 def visitor_span_report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The visitor-span job's text lines, dates in the classic long format."""
     return span_lines(visitor_span(spark, tables_dir))
 
 
 def punctuality_report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The punctuality job's text lines: named values per hour."""
     return punctuality_lines(hourly_punctuality(spark, tables_dir))
 
 
