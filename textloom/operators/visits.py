@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from textloom.functions.labels import pair_label, visitee_label, visitor_label
@@ -27,7 +27,9 @@ def top_visit_pairs(pair_counts: DataFrame, n: int = 10) -> DataFrame:
     greater label survives -- listed ascending: position 1 is the smallest
     kept pair."""
     kept = top_k(pair_counts, n, [F.col("visits").desc(), F.col("pair").desc()], position=None)
-    return top_k(kept, n, [F.col("visits").asc(), F.col("pair").asc()]).select("position", "pair", "visits")
+    # Numbered on the at most ``n`` kept rows.
+    ascending = Window.orderBy(F.col("visits").asc(), F.col("pair").asc())
+    return kept.select(F.row_number().over(ascending).cast("int").alias("position"), "pair", "visits")
 
 
 def visitor_span(visits: DataFrame) -> DataFrame:
