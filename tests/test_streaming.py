@@ -109,3 +109,16 @@ def test_replayed_batch_reads_once(spark, tmp_path):
         ("a", 1), ("a", 5), ("b", 2)]
     assert sorted(tuple(r) for r in read_latest(spark, table, ["k"], "k string, v bigint").collect()) == [
         ("a", 5), ("b", 2)]
+
+
+def test_title_counts_from_text_files(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    stops = spark.createDataFrame([("a",)], "value string")
+    (landing / "one.txt").write_text("A_cat\ncat dog\n")
+    state, result = str(tmp_path / "state"), str(tmp_path / "result")
+    jobs.run_title_count(spark, str(landing), DELIMS, stops, state, result, fmt="text")
+    (landing / "two.txt").write_text("dog\n\n")
+    jobs.run_title_count(spark, str(landing), DELIMS, stops, state, result, fmt="text")
+    got = {r["word"]: r["count"] for r in jobs.title_count_result(spark, result).collect()}
+    assert got == {"cat": 2, "dog": 2}
