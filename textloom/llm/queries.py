@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from textloom.llm import exact_dedup, secrets, warc
+from textloom.llm import bpe, exact_dedup, packing, secrets, token_counts, warc
 from textloom.llm.storage import table
 from textloom.session import new_work_path
 
 
+def vocabulary() -> str:
+    """The vocabulary file of all token queries, in the folder TOKENIZER_DIR."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def secret_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Secrets in every document, by a first scan into a new ledger."""
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")
@@ -16,6 +23,21 @@ def secret_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return secrets.summary(secrets.findings(docs, ledger))
 
 
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents in training sequences of 2,048 tokens."""
+    return packing.packed(table(spark, tables_dir, "documents"), vocabulary())
+
+
+def context_limits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each context limit keeps of the corpus."""
+    return token_counts.context_limits(token_counts.length_histogram(table(spark, tables_dir, "documents"), vocabulary()))
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document's ids and of what they decode to."""
+    return bpe.encoded(table(spark, tables_dir, "documents"), vocabulary())
+
+
 def equal_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the one that stays of those with its text."""
     return exact_dedup.exact_duplicates(table(spark, tables_dir, "documents"))
