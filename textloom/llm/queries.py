@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from textloom.llm import bpe, exact_dedup, packing, secrets, token_counts, warc
+from textloom.llm import bpe, exact_dedup, near_vectors, packing, secrets, simhash, token_counts, warc
 from textloom.llm.storage import table
 from textloom.session import new_work_path
 
@@ -28,6 +28,16 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return packing.packed(table(spark, tables_dir, "documents"), vocabulary())
 
 
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with its fingerprint and group of near duplicates."""
+    return simhash.near_duplicates(table(spark, tables_dir, "documents"), shingle=4, distance=4)
+
+
+def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding with its links and group of near duplicates."""
+    return near_vectors.near_vectors(table(spark, tables_dir, "embeddings"), threshold=0.93)
+
+
 def context_limits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What each context limit keeps of the corpus."""
     return token_counts.context_limits(token_counts.length_histogram(table(spark, tables_dir, "documents"), vocabulary()))

@@ -84,7 +84,8 @@ def record_summary(records: DataFrame) -> DataFrame:
     digest = F.sha1("payload")
     checked = F.when(_field(header, "WARC-Payload-Digest") == F.concat(F.lit("sha1:"), digest), digest).otherwise(
         F.raise_error(F.lit("a payload doesn't match its digest")))
-    page = lambda name: F.nullif(F.regexp_extract(_field(header, name), number, 1), F.lit("")).cast("bigint")
-    return records.select(page("WARC-Record-ID").alias("page_id"),
+    page_id, refers_to = (F.nullif(F.regexp_extract(_field(header, name), number, 1), F.lit("")).cast("bigint")
+                          for name in ("WARC-Record-ID", "WARC-Refers-To"))
+    return records.select(page_id.alias("page_id"),
                           F.length("payload").cast("bigint").alias("payload_bytes"), checked.alias("payload_digest"),
-                          _field(header, "WARC-Type").alias("record_type"), page("WARC-Refers-To").alias("refers_to"))
+                          _field(header, "WARC-Type").alias("record_type"), refers_to.alias("refers_to"))
