@@ -14,7 +14,7 @@ from heapq import heapify, heappop, heappush
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textloom.llm.tokens import EncodeWords, text_encoder
+from textloom.llm.tokens import Encoders, packed_ids, text_encoder
 
 ENCODED = "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string"
 
@@ -56,10 +56,9 @@ def token_strings(content: dict) -> dict[int, str]:
     return {i: s for s, i in content["model"]["vocab"].items()} | {t["id"]: t["content"] for t in content["added_tokens"]}
 
 
-def word_encoder(path: str) -> EncodeWords:
+def merging_encoders(path: str) -> Encoders:
     """Encodes words by ``merge``.  The file's own rules for normalising and
     splitting apply; its added tokens are found in the text as it stands."""
-    import numpy as np
     from tokenizers import Tokenizer
 
     content, rules = read_vocabulary(path), Tokenizer.from_file(path)
@@ -68,7 +67,11 @@ def word_encoder(path: str) -> EncodeWords:
     ranks = {tuple(m.split(" ") if isinstance(m, str) else m): i for i, m in enumerate(model["merges"])}
     apart = re.compile(f"({'|'.join(map(re.escape, sorted(added, key=len, reverse=True)))})") if added else None
 
-    def encode(word: str) -> bytes:
+    def piece_ids(piece: str) -> list[int]:
+        symbols = merge([*piece[:-1], piece[-1] + suffix], ranks) if piece else []
+        return [vocabulary[x] for x in symbols if x in vocabulary]
+
+    def word_ids(word: str) -> list[int]:
         ids = []
         for part in apart.split(word) if apart else [word]:
             if part in added:
@@ -76,11 +79,11 @@ def word_encoder(path: str) -> EncodeWords:
             elif part:
                 text = rules.normalizer.normalize_str(part) if rules.normalizer else part
                 for piece, _ in rules.pre_tokenizer.pre_tokenize_str(text):
-                    symbols = merge([*piece[:-1], piece[-1] + suffix], ranks)
-                    ids += [vocabulary[x] for x in symbols if x in vocabulary]
-        return np.array(ids, dtype="<u4").tobytes()
+                    ids += piece_ids(piece)
+        return ids
 
-    return lambda words: [encode(word) for word in words]
+    return Encoders(lambda words: [packed_ids(word_ids(word)) for word in words],
+                    lambda pieces: [packed_ids(piece_ids(piece)) for piece in pieces])
 
 
 def encoded(docs: DataFrame, vocabulary: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -90,7 +93,7 @@ def encoded(docs: DataFrame, vocabulary: str, doc_id: str = "doc_id", text: str
     Decoding joins the tokens' vocabulary strings by single spaces, as is the
     rule for files without a decoder.  A null text is an empty one, which has
     no tokens.  Repeated rows and ids are encoded like all others."""
-    encode = text_encoder(docs.sparkSession, lambda: word_encoder(vocabulary))
+    encode = text_encoder(docs.sparkSession, lambda: merging_encoders(vocabulary))
     held = docs.sparkSession.sparkContext.broadcast({})
 
     def digest(batches):
@@ -103,12 +106,12 @@ def encoded(docs: DataFrame, vocabulary: str, doc_id: str = "doc_id", text: str
         if not strings:
             strings.update(token_strings(read_vocabulary(vocabulary)))
         for batch in batches:
-            all_ids = encode(batch.column(1).to_pylist())
-            decoded = (" ".join(map(strings.__getitem__, np.frombuffer(ids, "<u4").tolist())) for ids in all_ids)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([len(ids) // 4 for ids in all_ids], pa.int64()),
-                 pa.array([sha256(ids).hexdigest() for ids in all_ids], pa.string()),
-                 pa.array([sha256(x.encode()).hexdigest() for x in decoded], pa.string())],
-                names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+            rows = []
+            for ids in encode(batch.column(1).to_pylist()):
+                decoded = " ".join(map(strings.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+                rows.append((len(ids) // 4, sha256(ids).hexdigest(), sha256(decoded.encode()).hexdigest()))
+            if rows:
+                yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, zip(*rows))],
+                                                 names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
     return docs.select(F.col(doc_id).cast("bigint"), text).mapInArrow(digest, ENCODED)
