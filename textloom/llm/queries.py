@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from textloom.llm import bpe, exact_dedup, near_vectors, packing, secrets, simhash, token_counts, warc
+from textloom.llm import bpe, chat, exact_dedup, near_vectors, packing, quality, secrets, simhash, token_counts, warc
 from textloom.llm.storage import table
 from textloom.session import new_work_path
 
@@ -16,6 +17,23 @@ def vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def document_grades(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ratings of documents: 0 for toxic ones, 1 for low quality, 2 for the rest."""
+    grade = F.when(F.col("toxic") == 1, 0).when(F.col("quality") == 0, 1).when(F.col("quality") == 1, 2)
+    return table(spark, tables_dir, "labels").select("doc_id", grade.alias("grade"))
+
+
+def graded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with its expected grade and whether it is worth keeping."""
+    docs = table(spark, tables_dir, "documents")
+    return quality.scored(docs, quality.train(docs, document_grades(spark, tables_dir)))
+
+
+def formatted_conversations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every turn of all conversations, repaired and in chat markup."""
+    return chat.formatted(table(spark, tables_dir, "conversations"))
+
+
 def secret_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Secrets in every document, by a first scan into a new ledger."""
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")
