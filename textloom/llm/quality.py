@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 BUCKETS = 1 << 22
 # Ratings that training uses at most; all documents are scored.
-SAMPLE = 20_000
+SAMPLE = 10_000
 # Features whose documents reach a grade less or more often than all do, by
 # fewer standard errors than this, say more about single documents than grades.
 LEAST_ERRORS = 5.0
@@ -53,24 +53,28 @@ def logistic(x: np.ndarray) -> np.ndarray:
 
 
 def telling(row: np.ndarray, column: np.ndarray, grades: np.ndarray) -> np.ndarray:
-    """The features that go with some grade or better, or with a worse one."""
-    docs = np.bincount(column, minlength=BUCKETS)
-    errors = np.zeros(BUCKETS)
+    """For each feature, whether it goes with some grade or better, or with a worse one."""
+    docs = np.bincount(column)
+    errors = np.zeros(len(docs))
     for k in range(1, int(grades.max()) + 1):
         share = (grades >= k).mean()
-        reached = np.bincount(column, (grades >= k)[row], BUCKETS)
+        reached = np.bincount(column, (grades >= k)[row], len(docs))
         errors = np.maximum(errors, np.abs(reached - docs * share) / np.sqrt(np.maximum(docs * share * (1 - share), 1e-9)))
-    return (errors >= LEAST_ERRORS) & (docs > 1)
+    return errors >= LEAST_ERRORS
 
 
 def fit(documents: list[np.ndarray], grades: np.ndarray, steps: int = 300, rate: float = 0.05,
         decay: float = 1e-4) -> Model:
     """Maximum likelihood with a quadratic penalty, by Adam on all documents."""
-    lengths = np.array([len(x) for x in documents])
-    row, column = np.repeat(np.arange(len(documents)), lengths), np.concatenate(documents)
-    told = telling(row, column, grades)[column]
-    row, column = row[told], column[told]
-    used, column = np.unique(column, return_inverse=True)
+    row = np.repeat(np.arange(len(documents), dtype=np.int32), [len(x) for x in documents])
+    column = np.concatenate(documents)
+    # Number the features that occur more than once, then keep those that tell.
+    used = np.bincount(column, minlength=BUCKETS) > 1
+    number, found = np.cumsum(used, dtype=np.int32) - 1, used[column]
+    row, column, used = row[found], number[column[found]], np.flatnonzero(used)
+    told = telling(row, column, grades)
+    number, found = np.cumsum(told) - 1, told[column]
+    row, column, used = row[found], number[column[found]], used[told]
 
     top = int(grades.max())
     reached = np.array([(grades >= k).mean() for k in range(1, top + 1)])
