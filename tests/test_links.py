@@ -90,3 +90,8 @@ def test_league_list_rejects_non_integers(spark):
     assert sorted(r[0] for r in lookup_values(lines_df(spark, ["3", "1", "3"]), "bigint").collect()) == [1, 3]
     with pytest.raises(Exception):
         lookup_values(lines_df(spark, ["3", "x1"]), "bigint").collect()
+
+
+def test_nodes_alone_fail_on_a_target_that_is_no_integer(spark):
+    with pytest.raises(Exception, match="non-integer"):
+        parse_adjacency(lines_df(spark, ["5: 6 x7"])).nodes.collect()

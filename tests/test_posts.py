@@ -5,13 +5,12 @@ from textloom.operators import posts as ops
 from textloom.operators.reports import tag_lines
 from textloom.sources.posts import parse_posts, post_quarantine
 
-# A made-up dump with the shape of the classic 31-post sample:
-# tag -> [(question id, solved, answers)].
+# A dump made up for these tests: tag -> [(question id, solved, answers)].
 SAMPLE = {
-    "Python": [(100, True, 3), (104, False, 2)],
-    "C#": [(200, False, 5), (206, False, 2)],
-    "Java": [(301, True, 3), (305, True, 1), (307, True, 2), (300, False, 0)],
-    "PHP": [(400, True, 2), (403, True, 1)],
+    "gardening": [(11, True, 4), (12, True, 1), (13, False, 1)],
+    "chess": [(21, True, 6)],
+    "sailing": [(31, False, 0), (32, False, 0), (33, False, 3)],
+    "knots": [(41, True, 2), (42, True, 3), (43, True, 2), (44, True, 1), (45, False, 7)],
 }
 
 
@@ -32,8 +31,8 @@ def posts(spark):
     return parse_posts(lines_df(spark, sample_lines()))
 
 
-def test_sample_has_31_posts(posts):
-    assert posts.count() == 31
+def test_every_line_is_a_post(posts):
+    assert posts.count() == 12 + 30
 
 
 def test_question_answer_counts(posts):
@@ -45,14 +44,14 @@ def test_question_answer_counts(posts):
 def test_tag_report_order_and_means(posts):
     report = ops.tag_report(ops.question_answer_counts(posts)).orderBy("position").collect()
     assert [tuple(r) for r in report] == [
-        (1, "Java", 3, 2.0, 1, 0.0),
-        (2, "PHP", 2, 1.5, 0, None),
-        (3, "Python", 1, 3.0, 1, 2.0),
-        (4, "C#", 0, None, 2, 3.5),
+        (1, "knots", 4, 2.0, 1, 7.0),
+        (2, "gardening", 2, 2.5, 1, 1.0),
+        (3, "chess", 1, 6.0, 0, None),
+        (4, "sailing", 0, None, 3, 1.0),
     ]
     lines = [r["line"] for r in tag_lines(ops.tag_report(ops.question_answer_counts(posts))).orderBy("position").collect()]
-    assert lines[1] == "PHP\t2\t1.50\t|\t0\tNaN"
-    assert lines[3] == "C#\t0\tNaN\t|\t2\t3.50"
+    assert lines[2] == "chess\t1\t6.00\t|\t0\tNaN"
+    assert lines[3] == "sailing\t0\tNaN\t|\t3\t1.00"
 
 
 def test_odd_posts(spark):

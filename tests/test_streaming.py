@@ -82,6 +82,19 @@ def test_upsert_is_idempotent(spark, tmp_path):
     assert got == {"x": (t1, t2, 3), "y": (t1, t1, 1)}
 
 
+@pytest.mark.parametrize("order", ["abc", "cab", "bca"])
+def test_daily_counts_for_files_in_any_order(spark, tmp_path, order):
+    folder = str(tmp_path)
+    files = {"a": dt.datetime(2021, 2, 1), "b": dt.datetime(2021, 4, 5, 23), "c": dt.datetime(2021, 6, 1)}
+    for i, name in enumerate(order):
+        land(spark, folder, f"{i}{name}", [(files[name], visit("", "1/5/2021 9:00", name))], "received_at timestamp_ntz, line string")
+        jobs.run_daily_visits_with_lateness(spark, f"{folder}/landing", f"{folder}/state", f"{folder}/result")
+    for closed_only in (False, True):
+        got = jobs.daily_visits_with_lateness_result(spark, f"{folder}/result", closed_only).collect()
+        assert [tuple(r) for r in got] == [(dt.date(2021, 1, 5), 2, 1)]
+    assert jobs.late_visit_rows_result(spark, f"{folder}/result").count() == 1
+
+
 @pytest.mark.parametrize("files_per_batch", [1, 3])
 def test_top_pairs_stream_equals_batch(spark, tmp_path, files_per_batch):
     from textloom.operators import visits as ops

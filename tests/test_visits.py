@@ -125,3 +125,14 @@ def test_sample_job_keeps_incomplete_rows_and_a_tenth(spark, tables_dir):
     assert abs(size - 0.1 * total) <= 5 * (0.09 * total) ** 0.5 + 1
     ordered = [r["line"] for r in plans.incomplete_visits_with_sample(spark, tables_dir).collect()]
     assert ordered == sorted(ordered)
+
+
+def test_times_roll_over_as_far_as_the_type_reaches(spark):
+    from textloom.functions.times import lenient_timestamp
+    raw = ["1/1000001/2021 9:05", "13/45/2021 9:05", "1/1/12021 0:00", "0/1/2021 0:00", "1/1/2021 1000000:00",
+           "1/1/999999999 0:00", "1/99999999999999999999/2021 0:00", "1/9999999999999/2021 0:00", "2/1/2021"]
+    df = spark.createDataFrame([(x,) for x in raw], "raw string")
+    got = [r[0] for r in df.select(lenient_timestamp(df["raw"]).cast("string")).collect()]
+    assert got[:5] == ["4758-11-29 09:05:00", "2022-02-14 09:05:00", "+12021-01-01 00:00:00", "2020-12-01 00:00:00",
+                       "2135-01-30 16:00:00"]
+    assert got[5:] == [None] * 4

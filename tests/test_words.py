@@ -4,6 +4,8 @@ from pyspark.sql import functions as F
 from tests.conftest import lines_df
 from textloom.functions.text import delimiter_class
 from textloom.operators import words
+from textloom.plans import titles
+from textloom.sources.lines import delimiter_string, read_lines
 
 TITLES = ["The_Quick_fox", "quick-Fox,quick", "A fox (red)", "dog_dog red", "QUICK quick,,quick"]
 DELIMS = " _-,()"
@@ -78,3 +80,29 @@ def test_repartitioning_changes_nothing(spark, repartition):
     df = lines_df(spark, TITLES * 5).repartition(repartition)
     counts = words.word_count(df, DELIMS, stops(spark, ["the", "a"]))
     assert {r["word"]: r["count"] for r in counts.collect()} == {"quick": 30, "fox": 15, "dog": 10, "red": 10}
+
+
+def test_frequent_words_of_all_titles(spark, tables_dir):
+    exact = {r["word"]: r["count"] for r in titles.title_count(spark, tables_dir).collect()}
+    total = sum(exact.values())
+    got = {r["word"]: r["est"] for r in titles.approx_top_words(spark, tables_dir).collect()}
+    assert {w for w, c in exact.items() if c >= 0.001 * total} <= got.keys()
+    assert all(exact[w] >= 0.0005 * total and abs(exact[w] - est) <= 0.0005 * total for w, est in got.items())
+
+
+def test_distinct_words_estimate(spark, tables_dir):
+    exact = titles.title_count(spark, tables_dir).count()
+    assert abs(titles.approx_distinct_words(spark, tables_dir).first()[0] - exact) <= 0.05 * exact
+
+
+def test_inputs_tell_their_format(spark, tmp_path):
+    rows = lines_df(spark, ["a b", "c"])
+    rows.write.parquet(str(tmp_path / "titles"))
+    (tmp_path / "plain").write_text("a b\nc\n")
+    for name in ("titles", "plain"):
+        assert sorted(r["line"] for r in read_lines(spark, str(tmp_path / name)).collect()) == ["a b", "c"]
+
+
+def test_long_delimiter_file(spark):
+    lines = spark.range(30_000).selectExpr("if(id % 2 = 0, '_-', '. ') AS line")
+    assert delimiter_string(lines) == " -._"

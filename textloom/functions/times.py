@@ -19,10 +19,6 @@ from pyspark.sql import functions as F
 # Leading integers: month / day / year, space, hour : minute.
 LENIENT_TIME_PATTERN = r"^\d+/\d+/\d+ \d+:\d+"
 
-# Parts larger than this are treated as unparseable rather than overflowing.
-_MAX_PART = 1_000_000
-
-
 def time_parts(raw: Column) -> Column:
     """``[month, day, year, hour, minute]`` as BIGINTs, or NULL when ``raw``
     does not start with ``M/D/Y H:MM``."""
@@ -33,14 +29,16 @@ def time_parts(raw: Column) -> Column:
 
 def timestamp_from_parts(parts: Column) -> Column:
     """TIMESTAMP_NTZ from ``time_parts``: 1 January of the year plus
-    month-1 months, day-1 days, hours and minutes."""
+    month-1 months, day-1 days, hours and minutes; NULL only where that lies
+    outside the type's range."""
     month, day, year, hour, minute = (F.get(parts, i) for i in range(5))
-    ok = (parts.isNotNull() & year.between(1, 9999)
-          & F.forall(parts, lambda p: p.isNotNull() & (p <= _MAX_PART)))
-    base = F.try_make_timestamp_ntz(year.cast("int"), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
-    with_months = F.timestamp_add("MONTH", month - 1, base)
-    total_minutes = (day - 1) * 1440 + hour * 60 + minute
-    return F.when(ok, F.timestamp_add("MINUTE", total_minutes, with_months))
+    months = F.try_subtract(F.try_add(F.try_multiply(year, F.lit(12)), month), F.lit(1))
+    month_in_year = F.pmod(months, F.lit(12))
+    first = F.try_make_timestamp_ntz(((months - month_in_year) / 12).try_cast("int"), (month_in_year + 1).cast("int"),
+                                     F.lit(1), F.lit(0), F.lit(0), F.lit(0))
+    minutes = F.try_add(F.try_multiply(F.try_subtract(day, F.lit(1)), F.lit(1440)),
+                        F.try_add(F.try_multiply(hour, F.lit(60)), minute))
+    return F.try_add(first, F.try_multiply(F.expr("INTERVAL '1' MINUTE"), minutes))
 
 
 def lenient_timestamp(raw: Column) -> Column:

@@ -37,8 +37,8 @@ def page_profile(graph: Graph) -> DataFrame:
 
 def out_degree(graph: Graph) -> DataFrame:
     """``node, out_links, lines`` for every declared page, zero included."""
-    return (page_profile(graph).where(F.col("lines") > 0)
-            .select("node", "out_links", "lines"))
+    return graph.pieces.groupBy(F.col("src").alias("node")).agg(
+        F.count_if(F.col("pos") > 0).alias("out_links"), F.count_if(F.col("pos") == 0).alias("lines"))
 
 
 def orphan_pages(graph: Graph) -> DataFrame:
@@ -67,10 +67,9 @@ def top_linked_pages(edges: DataFrame, n: int = 10) -> DataFrame:
 
 def league_link_counts(edges: DataFrame, league: DataFrame) -> DataFrame:
     """In-link counts of league members (column ``node``), counting links
-    from any page.  Links are filtered to member targets before the count,
-    so only member links are shuffled."""
-    members = league.select(F.col("node").alias("dst")).distinct()
-    return in_degree(edges.join(members, "dst", "left_semi"))
+    from any page.  Links are counted first: partial counts take up the links
+    of a hub page before anything is shuffled by target."""
+    return in_degree(edges).join(league.select("node").distinct(), "node", "left_semi")
 
 
 def league_rank(edges: DataFrame, league: DataFrame, include_unlinked: bool = False) -> DataFrame:

@@ -60,7 +60,10 @@ def weight_below(values: DataFrame, value: str, weight: str | None = None, out:
 def count_strictly_below(df: DataFrame, value: str, out: str = "below") -> DataFrame:
     """Add ``out`` = number of rows of ``df`` whose ``value`` is strictly
     smaller.  Equal values share a count and gaps follow (1, 2, 2, 4 give 0,
-    1, 1, 3).  See ``weight_below`` for how it is distributed."""
+    1, 1, 3).  See ``weight_below`` for how it is distributed.  ``df`` is
+    computed once, into the checkpoint folder, for the counts and the join."""
+    shared_work_dir(df.sparkSession)
+    df = df.checkpoint()
     return df.join(weight_below(df.select(value), value, out=out), value)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -75,6 +77,14 @@ def approx_distinct_words(tokens: DataFrame, rsd: float = 0.01) -> DataFrame:
 def approx_top_words(tokens: DataFrame, support: float = 0.001, error: float = 0.0005) -> DataFrame:
     """Frequent words (``word, est``) from one bounded-memory pass: every
     word with at least ``support`` of all tokens, none below
-    ``support - error``, estimates within ``error`` of all tokens."""
-    from textloom.operators.sketches import heavy_hitters
-    return heavy_hitters(tokens, "word", support, error)
+    ``support - error``, estimates within ``error`` of all tokens.
+
+    At most ``1 / (support - error)`` words can qualify; the sketch tracks
+    enough items for its error to stay below half of ``error``."""
+    if not 0 < error < support:
+        raise ValueError("need 0 < error < support")
+    top = F.expr(f"approx_top_k(word, {math.ceil(1 / (support - error))}, {math.ceil(6 / error)})")
+    found = tokens.agg(top.alias("top"), F.count("word").alias("total"))
+    return (found.select("total", F.explode("top").alias("top"))
+            .where(F.col("top.count") >= F.lit(support - error / 2) * F.col("total"))
+            .select(F.col("top.item").alias("word"), F.col("top.count").cast("bigint").alias("est")))

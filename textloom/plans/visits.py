@@ -21,8 +21,7 @@ _PAT = r"'^(\d+)/(\d+)/(\d+) (\d+):(\d+)'"
 
 def _ts_sql(x: str) -> str:
     p = [f"TRY_CAST(regexp_extract({x}, {_PAT}, {i}) AS BIGINT)" for i in range(1, 6)]
-    guard = " AND ".join(f"{v} <= 1000000" for v in p)
-    return (f"(CASE WHEN regexp_matches({x}, {_PAT}) AND {p[2]} BETWEEN 1 AND 9999 AND {guard} "
+    return (f"(CASE WHEN regexp_matches({x}, {_PAT}) "
             f"THEN make_timestamp({p[2]}, 1, 1, 0, 0, 0) + to_months(CAST({p[0]} - 1 AS INTEGER)) "
             f"+ to_minutes(({p[1]} - 1) * 1440 + {p[3]} * 60 + {p[4]}) END)")
 
@@ -213,8 +212,6 @@ def punctuality_report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return punctuality_lines(hourly_punctuality(spark, tables_dir))
 
 
-
-
 def visitor_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Visitors whose name is written in several ways (case, spacing, a
     missing middle initial), for clean-up before per-visitor reports."""

@@ -49,16 +49,14 @@ def _typed_id(piece: Column, id_type: str) -> Column:
 
 
 def adjacency_pieces(lines: DataFrame, id_type: str = "bigint") -> DataFrame:
-    """Explode adjacency lines into ``src, pos, id`` rows (see ``Graph``)."""
+    """Explode adjacency lines into ``src, pos, id`` rows (see ``Graph``).
+    All pieces of a line are read before any is used, so a malformed target
+    fails a job that only needs the declared pages too."""
     pieces = F.filter(F.split(F.col("line"), " ", -1), lambda p: p != "")
-    exploded = (lines.select(pieces.alias("pieces"))
-                .where(F.size("pieces") > 0)
-                .select(F.replace(F.get(F.col("pieces"), 0), F.lit(":"), F.lit("")).alias("head"),
-                        F.posexplode("pieces").alias("pos", "piece")))
-    piece_id = F.when(F.col("pos") == 0, F.col("head")).otherwise(F.col("piece"))
-    return exploded.select(_typed_id(F.col("head"), id_type).alias("src"),
-                           F.col("pos"),
-                           _typed_id(piece_id, id_type).alias("id"))
+    ids = F.transform("pieces", lambda piece, pos: _typed_id(
+        F.when(pos == 0, F.replace(piece, F.lit(":"), F.lit(""))).otherwise(piece), id_type))
+    return (lines.select(pieces.alias("pieces")).where(F.size("pieces") > 0)
+            .select(ids.alias("ids")).select(F.get("ids", F.lit(0)).alias("src"), F.posexplode("ids").alias("pos", "id")))
 
 
 def parse_adjacency(lines: DataFrame, id_type: str = "bigint") -> Graph:

@@ -12,18 +12,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-# Side files (delimiters, stop words) are configuration; one that is larger
-# than this many lines is refused instead of being pulled into the planner.
-MAX_DELIMITER_LINES = 10_000
 
-
-def _is_parquet(path: str) -> bool:
-    return path.rstrip("/").endswith(".parquet")
+def is_parquet(spark: SparkSession, path: str) -> bool:
+    """Whether the first data file at ``path`` (a file, folder or pattern)
+    starts like a Parquet file, whatever its name."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    store = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    for found in store.globStatus(place) or ():
+        files = store.listFiles(found.getPath(), True)
+        while files.hasNext():
+            file = files.next()
+            if file.getLen() and not file.getPath().getName().startswith(("_", ".")):
+                stream = store.open(file.getPath())
+                try:
+                    return bytes(max(stream.read(), 0) for _ in range(4)) == b"PAR1"
+                finally:
+                    stream.close()
+    return False
 
 
 def read_lines(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
-    """One row per line of ``path``, as column ``line``."""
-    fmt = fmt or ("parquet" if _is_parquet(path) else "text")
+    """One row per line of ``path``, as column ``line``.  Without ``fmt`` the
+    files themselves tell whether they are Parquet or text."""
+    fmt = fmt or ("parquet" if is_parquet(spark, path) else "text")
     if fmt == "text":
         return spark.read.text(path).withColumnRenamed("value", "line")
     df = spark.read.format(fmt).load(path)
@@ -74,11 +85,10 @@ def read_delimiters(spark: SparkSession, path: str) -> str:
 
 
 def delimiter_string(lines: DataFrame) -> str:
-    """Concatenate a (small) delimiter table into the delimiter string."""
-    rows = lines.select("line").limit(MAX_DELIMITER_LINES + 1).collect()
-    if len(rows) > MAX_DELIMITER_LINES:
-        raise ValueError("delimiter file is too large to be a character set")
-    return "\n".join(r["line"] for r in rows if r["line"] is not None)
+    """The distinct characters of a delimiter table, whose number the alphabet
+    bounds, however long the table is."""
+    characters = lines.select(F.explode(F.split("line", "")).alias("c")).where("c <> ''").distinct()
+    return "".join(sorted(row["c"] for row in characters.collect()))
 
 
 def read_key_values(spark: SparkSession, path: str) -> DataFrame:

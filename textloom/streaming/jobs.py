@@ -10,13 +10,11 @@ Calling ``run_*`` again with the same folders resumes from saved progress.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState
 
 from textloom.operators import posts as post_ops
 from textloom.operators import visits as visit_ops
@@ -126,24 +124,30 @@ def top_visit_pairs_result(spark: SparkSession, result_dir: str) -> DataFrame:
 def run_visit_log_upsert(spark: SparkSession, source_dir: str, state_dir: str, result_dir: str,
                          max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Merge released log batches into one row per distinct line: first and
-    last release time and the number of copies."""
+    last release time and the number of copies.  Every batch is reduced on its
+    own and readers merge the batches, so no state is kept; a batch that Spark
+    repeats after a stop counts once."""
+    def sink(rows: DataFrame, batch_id: int) -> None:
+        write_batch(rows.groupBy("line").agg(F.min("received_at").alias("first_received_at"),
+                                             F.max("received_at").alias("last_received_at"),
+                                             F.count(F.lit(1)).alias("copies")), result_dir, batch_id)
+
     rows = line_stream(spark, source_dir, "parquet", with_received_at=True,
                        max_files_per_trigger=max_files_per_trigger)
-    merged = rows.groupBy("line").agg(F.min("received_at").alias("first_received_at"),
-                                      F.max("received_at").alias("last_received_at"),
-                                      F.count(F.lit(1)).alias("copies"))
-    return _start(merged, state_dir, "update", _to_table(result_dir), available_now)
+    return _start(rows, state_dir, "append", sink, available_now)
 
 
 def visit_log_upsert_result(spark: SparkSession, result_dir: str) -> DataFrame:
-    return read_latest(spark, result_dir, ["line"],
-                       "line STRING, first_received_at TIMESTAMP_NTZ, last_received_at TIMESTAMP_NTZ, copies BIGINT")
+    merged = read_all(spark, result_dir, "line STRING, first_received_at TIMESTAMP_NTZ, "
+                                         "last_received_at TIMESTAMP_NTZ, copies BIGINT")
+    return merged.groupBy("line").agg(F.min("first_received_at").alias("first_received_at"),
+                                      F.max("last_received_at").alias("last_received_at"),
+                                      F.sum("copies").alias("copies"))
 
 
 # -- daily counts with a lateness limit --------------------------------------
 
-_DAILY_OUT = "day DATE, visits BIGINT, closed BOOLEAN"
-_DAILY_STATE = "visits BIGINT, close_ms BIGINT"
+_DAILY = "day DATE, visits BIGINT, late_rows BIGINT, last_received_at TIMESTAMP_NTZ"
 
 
 def _classified(spark, source_dir, max_files_per_trigger):
@@ -158,45 +162,16 @@ def _classified(spark, source_dir, max_files_per_trigger):
 def run_daily_visits_with_lateness(spark: SparkSession, source_dir: str, state_dir: str, result_dir: str,
                                    max_files_per_trigger: int | None = None,
                                    available_now: bool = True) -> list[StreamingQuery]:
-    """Daily appointment counts that close each day ``CLOSE_AFTER_DAYS``
-    after it ends.  A row released before ``day + 91 days`` counts for its
-    day; later rows go to the late-rows table instead.  The release time
-    is the event time, and the input is expected in release order."""
-    def count_day(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        """Per-day state: on-time rows so far.  The day is emitted with every
-        change and a last time, marked closed, when the event-time watermark
-        passes its closing time; its state is then dropped.  (Defined here so
-        that it ships to the workers by value.)"""
-        day = key[0]
-        if state.hasTimedOut:
-            visits, _ = state.get
-            state.remove()
-            yield pd.DataFrame({"day": [day], "visits": [visits], "closed": [True]})
-            return
-        added = 0
-        close_ms = None
-        for pdf in batches:
-            added += len(pdf)
-            if len(pdf):
-                close_ms = int(pdf["close_ms"].iloc[0])
-        visits = added
-        if state.exists:
-            visits += state.get[0]
-            close_ms = state.get[1]
-        state.update((visits, close_ms))
-        state.setTimeoutTimestamp(close_ms)
-        yield pd.DataFrame({"day": [day], "visits": [visits], "closed": [False]})
-
+    """Daily appointment counts with a lateness limit.  A row released before
+    ``day + 91 days`` counts for its day, that is up to ``CLOSE_AFTER_DAYS``
+    after the day ends; a later one counts apart and goes to the late-rows
+    table too.  The row's own release time decides, so files may land in any
+    order, and the state is one row of counts per day."""
     base = state_dir.rstrip("/")
     out = result_dir.rstrip("/")
     rows = _classified(spark, source_dir, max_files_per_trigger)
-    on_time = (rows.where(~F.col("late"))
-               .withColumn("event_at", F.col("received_at").cast("timestamp"))
-               .withWatermark("event_at", "1 second")
-               .select("day", F.unix_millis(F.col("close_at").cast("timestamp")).alias("close_ms"),
-                       "event_at"))
-    daily = on_time.groupBy("day").applyInPandasWithState(
-        count_day, _DAILY_OUT, _DAILY_STATE, "update", "EventTimeTimeout")
+    daily = rows.groupBy("day").agg(F.count_if(~F.col("late")).alias("visits"), F.count_if("late").alias("late_rows"),
+                                    F.max("received_at").alias("last_received_at"))
     late = rows.where(F.col("late")).select(
         "received_at", "line", "day",
         F.datediff(F.to_date("received_at"), F.date_add("day", 1)).cast("int").alias("days_late"))
@@ -210,12 +185,14 @@ def late_visit_rows_result(spark: SparkSession, result_dir: str) -> DataFrame:
                     "received_at TIMESTAMP_NTZ, line STRING, day DATE, days_late INT")
 
 
-def daily_visits_with_lateness_result(spark: SparkSession, result_dir: str) -> DataFrame:
-    daily = read_latest(spark, f"{result_dir.rstrip('/')}/daily", ["day"], _DAILY_OUT)
-    late = late_visit_rows_result(spark, result_dir).groupBy("day").agg(F.count(F.lit(1)).alias("late_rows"))
-    return (daily.join(late, "day", "full")
-            .select("day", F.coalesce("visits", F.lit(0)).cast("bigint").alias("visits"),
-                    F.coalesce("late_rows", F.lit(0)).cast("bigint").alias("late_rows")))
+def daily_visits_with_lateness_result(spark: SparkSession, result_dir: str, closed_only: bool = False) -> DataFrame:
+    """On-time and late rows per day; with ``closed_only`` just the days whose
+    limit the newest row seen on any day has passed, which are final."""
+    days = read_latest(spark, f"{result_dir.rstrip('/')}/daily", ["day"], _DAILY)
+    if closed_only:
+        newest = days.agg(F.max("last_received_at")).first()[0]
+        days = days.where(F.date_add("day", CLOSE_AFTER_DAYS + 1).cast("timestamp_ntz") <= F.lit(newest).cast("timestamp_ntz"))
+    return days.select("day", "visits", "late_rows")
 
 
 # -- per-tag report ----------------------------------------------------------
