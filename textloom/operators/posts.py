@@ -110,3 +110,25 @@ def tag_case_variants(posts: DataFrame) -> DataFrame:
             .withColumn("variants", F.size("spellings").cast("bigint"))
             .where(F.col("variants") >= 2)
             .select("tag_key", "variants", "spellings", "questions"))
+
+
+def accepted_answer_check(posts: DataFrame) -> DataFrame:
+    """Per tag with solved questions: how many there are, for how many the
+    accepted answer is ``found`` among the question's own, and how many of those
+    are ``best_scored``, ties included.
+
+    A repeated question id keeps its greatest (tag, accepted answer), a repeated
+    answer its greatest score.  Scores are reduced per question before the join,
+    so a question with very many answers is one row there."""
+    questions = (posts.where(F.col("post_type") == 1).groupBy(F.col("id").alias("qid"))
+                 .agg(F.max(F.struct("tag", "accepted_answer_id")).alias("q"))
+                 .select("qid", "q.*").where("accepted_answer_id is not null"))
+    answers = posts.where((F.col("post_type") != 1) & F.col("parent_id").isNotNull())
+    scores = answers.groupBy(F.col("parent_id").alias("qid"), F.col("id").alias("accepted_answer_id")).agg(
+        F.max("score").alias("score"), F.lit(True).alias("found"))
+    best = answers.groupBy(F.col("parent_id").alias("qid")).agg(F.max("score").alias("best"))
+    checked = questions.join(scores, ["qid", "accepted_answer_id"], "left").join(best, "qid", "left")
+    found = F.coalesce("found", F.lit(False))
+    return checked.groupBy("tag").agg(
+        F.count("*").alias("solved"), F.count_if(found).alias("found"),
+        F.count_if(found & F.coalesce(F.col("score") >= F.col("best"), F.col("best").isNull())).alias("best_scored"))

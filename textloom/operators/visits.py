@@ -167,3 +167,17 @@ def visitor_name_variants(visits: DataFrame) -> DataFrame:
     return (visits.groupBy(name.alias("name"))
             .agg(F.count_distinct(visitor_label()).alias("labels"), F.count(F.lit(1)).alias("visits"))
             .where(F.col("labels") >= 2))
+
+
+def return_cohorts(visits: DataFrame) -> DataFrame:
+    """``cohort, months_later, visitors``: of the visitors whose first
+    appointment is in the month ``cohort``, how many have one so many months
+    later.  Rows are reduced to one per visitor and month first, so a visitor's
+    window is as long as the log has months."""
+    month = F.trunc("scheduled_at", "month")
+    months = (visits.where(F.col("scheduled_at").isNotNull())
+              .select(visitor_label().alias("visitor"), month.alias("month")).distinct())
+    cohort = F.min("month").over(Window.partitionBy("visitor"))
+    later = (F.year("month") - F.year("cohort")) * 12 + F.month("month") - F.month("cohort")
+    return (months.withColumn("cohort", cohort).groupBy("cohort", later.alias("months_later"))
+            .agg(F.count("*").alias("visitors")))

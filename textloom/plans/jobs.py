@@ -27,6 +27,7 @@ from textloom.operators import words
 from textloom.operators.reports import (punctuality_lines, span_lines, stats_lines, tag_lines,
                                         tsv_lines)
 from textloom.sources.adjacency import read_adjacency
+from textloom.plans.loads import load_posts, load_visits
 from textloom.sources.lines import read_delimiters, read_lines, read_lookup
 from textloom.sources.posts import read_posts
 from textloom.sources.reports import write_lines
@@ -143,6 +144,19 @@ def tag_report_type2(spark: SparkSession, posts: str, output: str, mode: str = "
     _tag_report(spark, posts, output, [2], mode)
 
 
+def visit_log_load(spark: SparkSession, visits: str, output: str, mode: str = "errorifexists") -> None:
+    """Tables of visits and of bad lines, and an account per month."""
+    load_visits(read_lines(spark, visits), output, mode).orderBy("month").show(1000, truncate=False)
+
+
+def post_dump_load(spark: SparkSession, posts: str, output: str, mode: str = "errorifexists") -> None:
+    """Tables of posts and of bad lines, and an account by outcome."""
+    load_posts(read_lines(spark, posts), output, mode).orderBy("outcome").show(1000, truncate=False)
+
+
+# Jobs that fill tables; all others write text reports.
+LOADS = {"visit_log_load": (visit_log_load, ["visits"]), "post_dump_load": (post_dump_load, ["posts"])}
+
 # Job name -> (function, input options).
 JOBS = {
     "title_count": (title_count, ["titles", "stop_words", "delimiters"]),
@@ -168,7 +182,7 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m textloom.plans.jobs", description=__doc__,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
     sub = parser.add_subparsers(dest="job", required=True)
-    for name, (fn, inputs) in JOBS.items():
+    for name, (fn, inputs) in (JOBS | LOADS).items():
         p = sub.add_parser(name, help=(fn.__doc__ or "").strip().splitlines()[0])
         for opt in inputs:
             p.add_argument("--" + opt.replace("_", "-"), required=True, dest=opt)
@@ -196,7 +210,7 @@ def main(argv: list[str] | None = None) -> int:
         for row in run_jobs(spark, args, root).orderBy("job").collect():
             print(f"{row['job']}\t{row['lines']}\t{row['output']}")
         return 0
-    fn = JOBS[name][0]
+    fn = (JOBS | LOADS)[name][0]
     kwargs = {k: v for k, v in args.items() if v is not None}
     fn(spark, **kwargs)
     return 0

@@ -69,6 +69,16 @@ TAG_CASE_VARIANTS_SQL = f"""WITH {_ANY}
 SELECT lower(tag) AS tag_key, count(DISTINCT tag) AS variants, list_sort(list(DISTINCT tag)) AS spellings,
        count(*) AS questions
 FROM posts WHERE post_type = 1 AND tag IS NOT NULL GROUP BY lower(tag) HAVING count(DISTINCT tag) >= 2"""
+ACCEPTED_ANSWER_CHECK_SQL = f"""WITH {_ANY},
+qs AS (SELECT * FROM posts WHERE post_type = 1
+       QUALIFY row_number() OVER (PARTITION BY id ORDER BY tag DESC NULLS LAST, accepted_answer_id DESC NULLS LAST) = 1),
+own AS (SELECT parent_id, id, max(score) AS score FROM posts WHERE post_type <> 1 AND parent_id IS NOT NULL GROUP BY ALL),
+chk AS (SELECT qs.tag, own.id IS NOT NULL AS found, coalesce(own.score, -1e18) >= ALL (
+          SELECT coalesce(o.score, -1e18) FROM own o WHERE o.parent_id = qs.id) AS best
+        FROM qs LEFT JOIN own ON own.parent_id = qs.id AND own.id = qs.accepted_answer_id
+        WHERE qs.accepted_answer_id IS NOT NULL)
+SELECT tag, count(*) AS solved, count(*) FILTER (WHERE found) AS found,
+       count(*) FILTER (WHERE found AND best) AS best_scored FROM chk GROUP BY tag"""
 TAG_REPORT_LINES_SQL = f"""WITH {_ANY}
 SELECT position, coalesce(tag, '') || chr(9) || solved || chr(9) ||
        coalesce(CAST(CAST(round(CAST(CAST(mean_answers_solved AS VARCHAR) AS DECIMAL(38,10)), 2) AS DECIMAL(38,2)) AS VARCHAR), 'NaN')
@@ -140,3 +150,8 @@ def tag_report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tag_case_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tags whose spellings differ only by letter case, for clean-up."""
     return ops.tag_case_variants(posts(spark, tables_dir))
+
+
+def accepted_answer_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per tag, whether accepted answers exist and are the best scored ones."""
+    return ops.accepted_answer_check(posts(spark, tables_dir))

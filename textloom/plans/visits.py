@@ -101,6 +101,11 @@ VISITOR_NAME_VARIANTS_SQL = f"""WITH {_VISITS_CTE}
 SELECT upper(trim(coalesce(visitor_last, ''))) || ' ' || upper(trim(coalesce(visitor_first, ''))) AS name,
        count(DISTINCT visitor) AS labels, count(*) AS visits
 FROM labelled GROUP BY 1 HAVING count(DISTINCT visitor) >= 2"""
+VISITOR_RETURN_COHORTS_SQL = f"""WITH {_VISITS_CTE},
+m AS (SELECT DISTINCT visitor, date_trunc('month', scheduled_at) AS month FROM labelled WHERE scheduled_at IS NOT NULL),
+c AS (SELECT visitor, min(month) AS cohort FROM m GROUP BY visitor)
+SELECT CAST(cohort AS DATE) AS cohort, CAST(date_diff('month', cohort, month) AS INTEGER) AS months_later,
+       count(*) AS visitors FROM m JOIN c USING (visitor) GROUP BY ALL"""
 VISITOR_SPAN_REPORT_LINES_SQL = f"""WITH {_VISITS_CTE}
 SELECT visitor || chr(9) || strftime(first_at, '%a %b %d %H:%M:%S') || ' UTC ' || strftime(first_at, '%Y')
        || ' ' || strftime(last_at, '%a %b %d %H:%M:%S') || ' UTC ' || strftime(last_at, '%Y') || ' ' || visits AS line
@@ -216,3 +221,8 @@ def visitor_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Visitors whose name is written in several ways (case, spacing, a
     missing middle initial), for clean-up before per-visitor reports."""
     return ops.visitor_name_variants(visits(spark, tables_dir))
+
+
+def visitor_return_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """By month of their first appointment, how many visitors come again in later months."""
+    return ops.return_cohorts(visits(spark, tables_dir))
