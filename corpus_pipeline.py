@@ -38,11 +38,16 @@ def drop_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, with secrets in their texts masked and counted anew."""
-    found = secrets.findings(docs, secrets.update_ledger(docs, new_work_path(spark, "secret-ledger")))
-    text = secrets.redacted(F.col("row")["text"], F.col("found"))
-    changed = {"text": text, "n_chars": F.when(F.size("found") > 0, F.length(text)).otherwise(F.col("row")["n_chars"])
-               if "n_chars" in docs.columns else None}
-    return found.select(*(changed.get(c, F.col("row")[c]).cast(docs.schema[c].dataType).alias(c) for c in docs.columns))
+    numbered = docs.toDF(*(f"_{i}" for i in range(len(docs.columns))))  # no name can clash with the findings'
+    place = {name: f"_{i}" for i, name in enumerate(docs.columns)}
+    text = place["text"]
+    found = secrets.findings(numbered, secrets.update_ledger(docs, new_work_path(spark, "secret-ledger")), text=text)
+    masked = secrets.redacted(F.col(text), F.col("found"))
+    changed = {"text": masked}
+    if "n_chars" in place:
+        changed["n_chars"] = F.when(F.size("found") > 0, F.length(masked)).otherwise(F.col(place["n_chars"]))
+    return found.select(*(changed.get(name, F.col(column)).cast(docs.schema[name].dataType).alias(name)
+                          for name, column in place.items()))
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

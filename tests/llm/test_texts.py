@@ -114,7 +114,7 @@ def test_only_unseen_blobs_and_rules_are_scanned(spark, docs, tmp_path):
 def test_masking(spark, docs, tmp_path):
     from pyspark.sql import functions as F
     found = secrets.findings(docs, secrets.update_ledger(docs, str(tmp_path / "ledger")))
-    masked = by_id(found.select("row.doc_id", secrets.redacted(F.col("row.text"), F.col("found")).alias("text")))
+    masked = by_id(found.select("doc_id", secrets.redacted(F.col("text"), F.col("found")).alias("text")))
     assert masked[12]["text"] == '[secret]" token:abc [secret] secret=token:abcdefgh'
     assert masked[14]["text"] == "😀 [secret] [secret]'"
     assert masked[0]["text"] is None and masked[8]["text"] == LONG

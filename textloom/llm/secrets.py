@@ -104,8 +104,8 @@ def update_ledger(versions: DataFrame, path: str, rules: Sequence[Rule] = RULES,
 
 
 def findings(versions: DataFrame, ledger: DataFrame, rules: Sequence[Rule] = RULES, text: str = "text") -> DataFrame:
-    """Each row of ``versions`` as the struct ``row``, with ``found``: what
-    the given rules have found in its text, as an array of (start, rank of the
+    """``versions`` with ``found``, which replaces a column of that name: what
+    the given rules have found in the text, as an array of (start, rank of the
     kind, end, kind) in that order; empty where there is nothing.  A null text
     is an empty one.  Positions are code points, the end exclusive."""
     current = F.array(*(F.lit(f"{r.kind}:{r.version}") for r in rules))
@@ -115,8 +115,10 @@ def findings(versions: DataFrame, ledger: DataFrame, rules: Sequence[Rule] = RUL
                      .withColumn("rank", F.array_position(current, F.concat_ws(":", "kind", "version"))).where("rank > 0")
                      .groupBy("blob").agg(F.array_sort(F.flatten(F.collect_set(spans))).alias("found")), "findings")
     none = F.array().cast(by_blob.schema["found"].dataType)
-    return (versions.select(F.struct("*").alias("row"), blob_id(F.col(text)).alias("blob"))
-            .join(by_blob, "blob", "left").select("row", F.coalesce("found", none).alias("found")))
+    names = {f"_{i}": name for i, name in enumerate(versions.columns)}  # numbers can't clash
+    kept = [F.col(number).alias(name) for number, name in names.items() if name != "found"]
+    return (versions.toDF(*names).withColumn("blob", blob_id(F.col(f"_{versions.columns.index(text)}")))
+            .join(by_blob, "blob", "left").select(*kept, F.coalesce("found", none).alias("found")))
 
 
 def _count(kind: str) -> Column:
@@ -128,7 +130,7 @@ def summary(found: DataFrame, rules: Sequence[Rule] = RULES, doc_id: str = "doc_
     each kind, their list as text (kind:start:end by start, then kind) and its
     SHA-256."""
     spans = F.array_join(F.transform("found", lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"])), ",")
-    return found.select(F.col("row")[doc_id].alias("doc_id"), *(_count(r.kind).alias(f"n_{r.kind}") for r in rules),
+    return found.select(F.col(doc_id).alias("doc_id"), *(_count(r.kind).alias(f"n_{r.kind}") for r in rules),
                         F.sha2(spans, 256).alias("base_sha256"), spans.alias("spans"))
 
 
