@@ -135,3 +135,16 @@ def test_title_counts_from_text_files(spark, tmp_path):
     jobs.run_title_count(spark, str(landing), DELIMS, stops, state, result, fmt="text")
     got = {r["word"]: r["count"] for r in jobs.title_count_result(spark, result).collect()}
     assert got == {"cat": 2, "dog": 2}
+
+
+def test_visitor_span_from_text_files_in_any_order(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    made = {"late.txt": "3/1/2021 8:00", "early.txt": "1/1/2020 8:00"}
+    for name, time in made.items():
+        fields = visit("", "").split(",")
+        fields[10] = time
+        (landing / name).write_text(",".join(fields) + "\n\nshort,line\n")
+        jobs.run_visitor_span(spark, str(landing), str(tmp_path / "state"), str(tmp_path / "result"))
+    got = [tuple(r) for r in jobs.visitor_span_result(spark, str(tmp_path / "result")).collect()]
+    assert got == [("A B ", dt.datetime(2020, 1, 1, 8), dt.datetime(2021, 3, 1, 8), 2)]

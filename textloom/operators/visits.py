@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from textloom.functions.labels import pair_label, visitee_label, visitor_label
 from textloom.operators.relational import top_k
-from textloom.sources.visits import MIN_FIELDS_WITH_VISITEE
+from textloom.sources.visits import MIN_FIELDS_WITH_VISITEE, with_exit_times
 
 # Arrivals this many minutes late or more are taken as a different visit.
 MAX_LATE_MINUTES = 1440
@@ -157,16 +157,49 @@ def approx_delay_quantiles(delays: DataFrame, accuracy: int = 10_000) -> DataFra
 
 
 def visitor_name_variants(visits: DataFrame) -> DataFrame:
-    """Visitors written in more than one way: rows grouped by last and first
-    name trimmed and upper-cased, kept when the raw labels (last, first and
-    middle as written) differ.  Returns the normalised name, the number of
-    distinct raw labels and the rows.  The distinct count is planned on
-    ``(name, label)`` pairs first, so a common name is spread over tasks."""
-    name = F.concat(F.upper(F.trim(F.coalesce("visitor_last", F.lit("")))), F.lit(" "),
-                    F.upper(F.trim(F.coalesce("visitor_first", F.lit("")))))
-    return (visits.groupBy(name.alias("name"))
-            .agg(F.count_distinct(visitor_label()).alias("labels"), F.count(F.lit(1)).alias("visits"))
-            .where(F.col("labels") >= 2))
+    """Visitors written in more than one way: ``name`` (last, first and middle
+    name, trimmed and upper-cased), the number of its raw ``labels`` and of
+    ``visits``.
+
+    A missing middle initial counts as the one initial that the name has
+    elsewhere.  If it has several, they are different people, and rows without
+    initial belong to none of them.  Rows are reduced to one per label first."""
+    last, first, initial = (F.upper(F.trim(F.coalesce(c, F.lit("")))) for c in ("visitor_last", "visitor_first", "visitor_mid"))
+    labels = (visits.groupBy(last.alias("last"), first.alias("first"), initial.alias("initial"), visitor_label().alias("label"))
+              .agg(F.count(F.lit(1)).alias("visits")))
+    same = Window.partitionBy("last", "first")
+    known = F.nullif("initial", F.lit(""))
+    labels = labels.withColumn("lowest", F.min(known).over(same)).withColumn("highest", F.max(known).over(same))
+    person = F.when(F.col("lowest") == F.col("highest"), F.col("lowest")).otherwise(F.col("initial"))
+    return (labels.groupBy(F.rtrim(F.concat_ws(" ", "last", "first", person)).alias("name"))
+            .agg(F.count(F.lit(1)).alias("labels"), F.sum("visits").alias("visits")).where("labels >= 2"))
+
+
+def building_occupancy(visits: DataFrame) -> DataFrame:
+    """``day, stays, peak, peak_at`` for every day on which a stay begins: how
+    many do, the most visitors inside at one moment of that day, and the first
+    such moment.  A stay lasts from its arrival up to, not including, its exit;
+    repeated lines are one stay.
+
+    Arrivals and exits are summed per minute and then per day, so the running
+    totals go over one row per day of the calendar and over a day's minutes."""
+    stays = with_exit_times(visits.where("arrived_at is not null").select("line", "arrived_at").distinct()).where("left_at > arrived_at")
+
+    def change(at: Column, visitors: int, begun: int) -> Column:
+        return F.struct(at.alias("at"), F.lit(visitors).alias("visitors"), F.lit(begun).alias("begun"))
+
+    midnight = F.to_date("arrived_at").cast("timestamp_ntz")  # a moment of the day that needs no arrival
+    changes = F.array(change(F.col("arrived_at"), 1, 1), change(F.col("left_at"), -1, 0), change(midnight, 0, 0))
+    moments = (stays.select(F.inline(changes)).groupBy("at")
+               .agg(F.sum("visitors").alias("visitors"), F.sum("begun").alias("begun")).withColumn("day", F.to_date("at")))
+    days = moments.groupBy("day").agg(F.sum("visitors").alias("visitors"))
+    before = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    carried = days.select("day", F.coalesce(F.sum("visitors").over(before), F.lit(0)).alias("carried"))
+    inside = F.sum("visitors").over(Window.partitionBy("day").orderBy("at")) + F.col("carried")
+    best = F.min(F.struct((-F.col("inside")).alias("less"), "at"))
+    return (moments.join(carried, "day").withColumn("inside", inside)
+            .groupBy("day").agg(F.sum("begun").alias("stays"), best.alias("best")).where("stays > 0")
+            .select("day", "stays", (-F.col("best.less")).alias("peak"), F.col("best.at").alias("peak_at")))
 
 
 def return_cohorts(visits: DataFrame) -> DataFrame:

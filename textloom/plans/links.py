@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from textloom.operators import links
+from textloom.operators import link_groups, links
 from textloom.plans import tables
 from textloom.sources.adjacency import Graph, parse_adjacency
 
@@ -140,3 +140,8 @@ def link_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One-row profile of the link file: lines, pages, links and their irregularities."""
     lines = tables.lines(spark, tables_dir, "link_lines")
     return links.link_quality_summary(lines, parse_adjacency(lines))
+
+
+def link_trap_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page with its group of mutually reachable pages, and whether the group traps rank."""
+    return link_groups.link_traps(graph(spark, tables_dir))

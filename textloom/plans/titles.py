@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textloom.operators import words
+from textloom.operators import title_groups, words
 from textloom.plans import tables
 
 # The token multiset, stated in SQL: delimiters become one negated character
@@ -55,6 +55,17 @@ DISTINCT_WORD_COUNT_SQL = f"""WITH {_TOKENS_CTE}
 SELECT (SELECT count(*) FROM counts) AS distinct_words,
        (SELECT count(*) FROM filtered) AS tokens,
        (SELECT count(*) FROM title_lines) AS titles"""
+WORD_ASSOCIATIONS_SQL = f"""WITH {_TOKENS_CTE},
+numbered AS (SELECT row_number() OVER () AS id, line FROM title_lines),
+parts AS (SELECT id, unnest(regexp_extract_all(line, (SELECT p FROM pattern))) AS run FROM numbered),
+words AS (SELECT DISTINCT id, lower(regexp_replace(run, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')) AS word FROM parts),
+used AS (SELECT id, word FROM words WHERE word NOT IN (SELECT word FROM stop_words WHERE word IS NOT NULL)),
+per_word AS (SELECT word, count(*) AS n FROM used GROUP BY word),
+pairs AS (SELECT a.word AS word_a, b.word AS word_b, count(*) AS titles FROM used a JOIN used b USING (id)
+          WHERE a.word < b.word GROUP BY ALL)
+SELECT word_a, word_b, titles, titles * (SELECT count(*) FROM title_lines) / (a.n * b.n) AS lift
+FROM pairs JOIN per_word a ON a.word = word_a JOIN per_word b ON b.word = word_b
+WHERE titles * 1000 >= (SELECT count(*) FROM title_lines)"""
 WORD_COUNT_REPORT_LINES_SQL = f"WITH {_TOKENS_CTE} SELECT word || chr(9) || count AS line FROM counts"
 WORD_STATS_REPORT_LINES_SQL = f"""WITH {_TOKENS_CTE},
 top AS (SELECT count FROM counts ORDER BY count DESC, word ASC LIMIT 10),
@@ -139,3 +150,13 @@ def approx_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Title words making up at least 0.1% of all tokens, with estimated
     counts, from one bounded-memory pass."""
     return words.approx_top_words(title_tokens_filtered(spark, tables_dir), 0.001, 0.0005)
+
+
+def duplicate_title_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Titles that are the same but for spelling, word order or a few words, in groups."""
+    return title_groups.duplicate_titles(*_inputs(spark, tables_dir))
+
+
+def word_associations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of words that often stand in one title, and how much more often than by chance."""
+    return title_groups.word_associations(*_inputs(spark, tables_dir))

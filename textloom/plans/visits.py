@@ -97,10 +97,26 @@ DAILY_APPOINTMENTS_SQL = f"""WITH {_VISITS_CTE}
 SELECT CAST(scheduled_at AS DATE) AS day, count(*) AS visits, count(DISTINCT visitor) AS visitors,
        count(arrived_at) AS arrived
 FROM labelled WHERE scheduled_at IS NOT NULL GROUP BY CAST(scheduled_at AS DATE)"""
-VISITOR_NAME_VARIANTS_SQL = f"""WITH {_VISITS_CTE}
-SELECT upper(trim(coalesce(visitor_last, ''))) || ' ' || upper(trim(coalesce(visitor_first, ''))) AS name,
+VISITOR_NAME_VARIANTS_SQL = f"""WITH {_VISITS_CTE},
+named AS (SELECT visitor, upper(trim(coalesce(visitor_last, ''))) AS last, upper(trim(coalesce(visitor_first, ''))) AS first,
+                 upper(trim(coalesce(visitor_mid, ''))) AS initial FROM labelled),
+initials AS (SELECT last, first, count(DISTINCT initial) AS n, min(initial) AS one FROM named
+             WHERE initial <> '' GROUP BY ALL)
+SELECT rtrim(last || ' ' || first || ' ' || CASE WHEN n = 1 THEN one ELSE initial END) AS name,
        count(DISTINCT visitor) AS labels, count(*) AS visits
-FROM labelled GROUP BY 1 HAVING count(DISTINCT visitor) >= 2"""
+FROM named LEFT JOIN initials USING (last, first) GROUP BY 1 HAVING count(DISTINCT visitor) >= 2"""
+BUILDING_OCCUPANCY_SQL = f"""WITH {_VISITS_CTE},
+exits AS (SELECT DISTINCT line, arrived_at, string_split(line, ',')[9] AS left_raw FROM visits),
+timed AS (SELECT line, arrived_at, {_ts_sql('left_raw')} AS left_at FROM exits),
+stays AS (SELECT * FROM timed WHERE left_at > arrived_at),
+moments AS (SELECT arrived_at AS moment FROM stays UNION
+            SELECT CAST(CAST(arrived_at AS DATE) AS TIMESTAMP) FROM stays),
+inside AS (SELECT moment, count(*) FILTER (WHERE left_at IS NOT NULL) AS n FROM moments
+           LEFT JOIN stays ON arrived_at <= moment AND left_at > moment GROUP BY moment),
+days AS (SELECT CAST(arrived_at AS DATE) AS day, count(*) AS stays FROM stays GROUP BY 1),
+peaks AS (SELECT CAST(moment AS DATE) AS day, moment, n,
+                 row_number() OVER (PARTITION BY CAST(moment AS DATE) ORDER BY n DESC, moment) AS place FROM inside)
+SELECT day, stays, n AS peak, moment AS peak_at FROM days JOIN peaks USING (day) WHERE place = 1"""
 VISITOR_RETURN_COHORTS_SQL = f"""WITH {_VISITS_CTE},
 m AS (SELECT DISTINCT visitor, date_trunc('month', scheduled_at) AS month FROM labelled WHERE scheduled_at IS NOT NULL),
 c AS (SELECT visitor, min(month) AS cohort FROM m GROUP BY visitor)
@@ -226,3 +242,8 @@ def visitor_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
 def visitor_return_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """By month of their first appointment, how many visitors come again in later months."""
     return ops.return_cohorts(visits(spark, tables_dir))
+
+
+def building_occupancy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day: the most visitors inside the building at one moment, and when."""
+    return ops.building_occupancy(visits(spark, tables_dir))

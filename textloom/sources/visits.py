@@ -88,6 +88,13 @@ def parse_visits(lines: DataFrame, on_bad: str = "drop") -> DataFrame:
         "scheduled_raw", "visitee_last", "visitee_first", F.inline(times), "fields")
 
 
+def with_exit_times(visits: DataFrame) -> DataFrame:
+    """Parsed visits with ``left_at``, the time the visitor left the building."""
+    times = F.array(F.struct(timestamp_from_parts(F.col("_left")).alias("left_at")))  # see parse_visits
+    parts = visits.select("*", time_parts(F.get(_fields(), F.lit(8))).alias("_left"))
+    return parts.select(*visits.columns, F.inline(times))
+
+
 def visit_quarantine(lines: DataFrame) -> DataFrame:
     """Bad log rows with the first reason that applies: ``short`` (fewer than
     11 fields), ``no_visitee`` (11 to 20 fields) or ``bad_time`` (the

@@ -63,15 +63,16 @@ def title_count_result(spark: SparkSession, result_dir: str) -> DataFrame:
 
 # -- visitor log -------------------------------------------------------------
 
-def _visits(spark, source_dir, max_files_per_trigger):
-    return parse_visits(line_stream(spark, source_dir, "parquet", with_received_at=True,
+def _visits(spark, source_dir, max_files_per_trigger, fmt="parquet"):
+    return parse_visits(line_stream(spark, source_dir, fmt, with_received_at=True,
                                     max_files_per_trigger=max_files_per_trigger))
 
 
 def run_visit_pair_counts(spark: SparkSession, source_dir: str, state_dir: str, result_dir: str,
-                          max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
+                          max_files_per_trigger: int | None = None, available_now: bool = True,
+                          fmt: str = "parquet") -> StreamingQuery:
     """Running row counts per visitor/visitee pair label."""
-    counts = visit_ops.visit_pair_counts(_visits(spark, source_dir, max_files_per_trigger))
+    counts = visit_ops.visit_pair_counts(_visits(spark, source_dir, max_files_per_trigger, fmt))
     return _start(counts, state_dir, "update", _to_table(result_dir), available_now)
 
 
@@ -79,11 +80,25 @@ def visit_pair_counts_result(spark: SparkSession, result_dir: str) -> DataFrame:
     return read_latest(spark, result_dir, ["pair"], "pair STRING, visits BIGINT")
 
 
+def run_visitor_span(spark: SparkSession, source_dir: str, state_dir: str, result_dir: str, fmt: str = "text",
+                     max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """First and last appointment-made time and rows of each visitor, over log
+    files that arrive in any order."""
+    span = visit_ops.visitor_span(_visits(spark, source_dir, max_files_per_trigger, fmt))
+    return _start(span, state_dir, "update", _to_table(result_dir), available_now)
+
+
+def visitor_span_result(spark: SparkSession, result_dir: str) -> DataFrame:
+    return read_latest(spark, result_dir, ["visitor"],
+                       "visitor STRING, first_at TIMESTAMP_NTZ, last_at TIMESTAMP_NTZ, visits BIGINT")
+
+
 def run_hourly_punctuality(spark: SparkSession, source_dir: str, state_dir: str, result_dir: str,
-                           max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
+                           max_files_per_trigger: int | None = None, available_now: bool = True,
+                           fmt: str = "parquet") -> StreamingQuery:
     """Running punctuality statistics per appointment hour.  No row is
     dropped for arriving late: the state holds the 24 hourly groups."""
-    stats = visit_ops.hourly_punctuality(visit_ops.arrival_delays(_visits(spark, source_dir, max_files_per_trigger)))
+    stats = visit_ops.hourly_punctuality(visit_ops.arrival_delays(_visits(spark, source_dir, max_files_per_trigger, fmt)))
     return _start(stats, state_dir, "update", _to_table(result_dir), available_now)
 
 
