@@ -13,8 +13,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from textloom.llm.components import components, stars
-from textloom.llm.storage import stored
+from textloom.operators.components import components, stars
+from textloom.storage import stored
 
 # Distinct vectors of one label that meet in a task are at most twice this.
 TILE = 8192

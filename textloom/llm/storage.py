@@ -1,22 +1,9 @@
-"""Reading tables and keeping intermediate ones in the shared work folder."""
+"""Reading whole tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from textloom.session import new_work_path
-
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once below the shared work folder and read back.
-
-    Later steps then read finished files: nothing is computed twice, a lost
-    executor costs no earlier stage, and a join on the result shuffles both
-    of its sides, which lets adaptive execution split a hot key."""
-    path = new_work_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
