@@ -128,20 +128,22 @@ def pagerank_taxed(spark: SparkSession, links: str, output: str, k: int = 15, be
     write_lines(tsv_lines(ranks, ["node", "rank"]), output, mode)
 
 
-def _tag_report(spark, posts, output, answer_types, mode):
+def _tag_report(spark, posts, output, answer_types, mode, single_file):
     counts = post_ops.question_answer_counts(read_posts(spark, posts), answer_types=answer_types)
     report = post_ops.tag_report(counts)
-    write_lines(tag_lines(report), output, mode, order_by=[F.col("position")], single_file=True)
+    write_lines(tag_lines(report), output, mode, order_by=[F.col("position")], single_file=single_file)
 
 
-def tag_report(spark: SparkSession, posts: str, output: str, mode: str = "errorifexists") -> None:
+def tag_report(spark: SparkSession, posts: str, output: str, single_file: bool = False,
+               mode: str = "errorifexists") -> None:
     """Per-tag report, every non-question post counted as an answer."""
-    _tag_report(spark, posts, output, None, mode)
+    _tag_report(spark, posts, output, None, mode, single_file)
 
 
-def tag_report_type2(spark: SparkSession, posts: str, output: str, mode: str = "errorifexists") -> None:
+def tag_report_type2(spark: SparkSession, posts: str, output: str, single_file: bool = False,
+                     mode: str = "errorifexists") -> None:
     """Per-tag report counting only type-2 posts as answers."""
-    _tag_report(spark, posts, output, [2], mode)
+    _tag_report(spark, posts, output, [2], mode, single_file)
 
 
 def visit_log_load(spark: SparkSession, visits: str, output: str, mode: str = "errorifexists") -> None:

@@ -29,7 +29,8 @@ def write_lines(lines: DataFrame, path: str, mode: str = "errorifexists",
 
 
 def write_report(df: DataFrame, path: str, layout: str = "tsv", mode: str = "errorifexists",
-                 order_by: Sequence[Column] | None = None, columns: Sequence[str] | None = None) -> None:
+                 order_by: Sequence[Column] | None = None, columns: Sequence[str] | None = None,
+                 single_file: bool = False) -> None:
     """Write a result in one of the report layouts:
 
     * ``tsv`` -- ``columns`` (default: all) joined by tabs;
@@ -38,8 +39,10 @@ def write_report(df: DataFrame, path: str, layout: str = "tsv", mode: str = "err
     * ``punctuality`` -- ``hour TAB appointmentsCount=..., ...``;
     * ``tags`` -- ``tag TAB solved TAB m1 TAB | TAB unsolved TAB m2``.
 
-    ``order_by`` (for ``tsv``) and the fixed orders of ``stats`` and
-    ``tags`` write one ordered file; other layouts write unordered parts."""
+    ``order_by`` (for ``tsv``) and the fixed order of ``tags`` write a globally
+    sorted folder, whose part files in name order hold the lines, or one file
+    with ``single_file``, for bounded results.  ``stats`` is always one file;
+    the other layouts write unordered parts."""
     from pyspark.sql import functions as F
 
     from textloom.operators import reports
@@ -49,7 +52,7 @@ def write_report(df: DataFrame, path: str, layout: str = "tsv", mode: str = "err
             write_lines(reports.tsv_lines(df, cols), path, mode)
         else:
             write_lines(reports.tsv_lines(df, cols, keep=df.columns), path, mode,
-                        order_by=order_by, single_file=True)
+                        order_by=order_by, single_file=single_file)
     elif layout == "stats":
         write_lines(reports.stats_lines(df), path, mode, order_by=[F.col("seq")], single_file=True)
     elif layout == "span":
@@ -57,6 +60,6 @@ def write_report(df: DataFrame, path: str, layout: str = "tsv", mode: str = "err
     elif layout == "punctuality":
         write_lines(reports.punctuality_lines(df), path, mode)
     elif layout == "tags":
-        write_lines(reports.tag_lines(df), path, mode, order_by=[F.col("position")], single_file=True)
+        write_lines(reports.tag_lines(df), path, mode, order_by=[F.col("position")], single_file=single_file)
     else:
         raise ValueError(f"unknown layout {layout!r}")
