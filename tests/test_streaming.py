@@ -2,9 +2,12 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.conftest import lines_df
 from textloom.streaming import jobs
+from textloom.streaming.results import newest_row, read_table, write_batch
 
 DELIMS = " _"
 
@@ -112,18 +115,42 @@ def test_top_pairs_stream_equals_batch(spark, tmp_path, files_per_batch):
 
 
 def test_replayed_batch_reads_once(spark, tmp_path):
-    from textloom.streaming.results import read_all, read_latest, write_batch
     table = str(tmp_path / "table")
     rows = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v bigint")
-    write_batch(rows, table, 0)
-    write_batch(rows, table, 0)
-    write_batch(spark.createDataFrame([("a", 5)], "k string, v bigint"), table, 1)
-    assert sorted(tuple(r) for r in read_all(spark, table, "k string, v bigint").collect()) == [
+    write_batch(rows, table, 0, "s")
+    write_batch(rows, table, 0, "s")
+    write_batch(spark.createDataFrame([("a", 5)], "k string, v bigint"), table, 1, "s")
+    assert sorted(tuple(r) for r in read_table(spark, table, "k string, v bigint").collect()) == [
         ("a", 1), ("a", 5), ("b", 2)]
-    assert sorted(tuple(r) for r in read_latest(spark, table, ["k"], "k string, v bigint").collect()) == [
+    assert sorted(tuple(r) for r in read_table(spark, table, "k string, v bigint", newest_row("k")).collect()) == [
         ("a", 5), ("b", 2)]
 
 
+def test_full_copies_stand_for_all_batches_before(spark, tmp_path):
+    def total(rows):
+        return rows.groupBy("k").agg(F.sum("v").alias("v"))
+
+    table = str(tmp_path / "table")
+    for batch, again in [(0, 1), (1, 2), (2, 1), (3, 1), (4, 1)]:
+        rows = spark.createDataFrame([("all", 1), (f"k{batch}", batch)], "k string, v bigint")
+        for _ in range(again):  # a repeated batch counts once, its full copy too
+            write_batch(rows, table, batch, "s", total, full_every=2)
+    got = read_table(spark, table, "k string, v bigint", total)
+    assert sorted(tuple(r) for r in got.collect()) == [("all", 5), *((f"k{i}", i) for i in range(5))]
+    read = {file.split("batch=")[1][:1] for file in got.inputFiles()}
+    assert read == {"3", "4"}
+
+
+def test_new_progress_folder_needs_new_result_folder(spark, tmp_path):
+    folder = str(tmp_path)
+    stops = spark.createDataFrame([("the",)], "value string")
+    land(spark, folder, "a", [("cat",)], "line string")
+    jobs.run_title_count(spark, f"{folder}/landing", DELIMS, stops, f"{folder}/state", f"{folder}/result")
+    with pytest.raises(StreamingQueryException, match="another stream"):
+        jobs.run_title_count(spark, f"{folder}/landing", DELIMS, stops, f"{folder}/state2", f"{folder}/result")
+    assert [tuple(r) for r in jobs.title_count_result(spark, f"{folder}/result").collect()] == [("cat", 1)]
+
+
 def test_title_counts_from_text_files(spark, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()

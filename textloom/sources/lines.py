@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from textloom.storage import file_system
+
 
 def is_parquet(spark: SparkSession, path: str) -> bool:
     """Whether the first data file at ``path`` (a file, folder or pattern)
     starts like a Parquet file, whatever its name."""
-    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    store = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    store, place = file_system(spark, path)
     for found in store.globStatus(place) or ():
         files = store.listFiles(found.getPath(), True)
         while files.hasNext():

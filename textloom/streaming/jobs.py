@@ -21,7 +21,7 @@ from textloom.operators import visits as visit_ops
 from textloom.operators import words
 from textloom.sources.posts import parse_posts
 from textloom.sources.visits import parse_visits
-from textloom.streaming.results import read_all, read_batch_before, read_latest, write_batch
+from textloom.streaming.results import Merge, newest_row, read_batch, read_table, write_batch
 from textloom.streaming.sources import line_stream
 
 # A day's appointment count closes this many days after the day ends.
@@ -39,9 +39,14 @@ def _start(df: DataFrame, state_dir: str, output_mode: str, sink, available_now:
     return query
 
 
-def _to_table(result_dir: str):
+def _stream_id(batch: DataFrame) -> str:
+    """The id that the stream of a micro-batch keeps in its progress folder."""
+    return batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+
+
+def _to_table(result_dir: str, merge: Merge | None = None):
     def sink(changed: DataFrame, batch_id: int) -> None:
-        write_batch(changed, result_dir, batch_id)
+        write_batch(changed, result_dir, batch_id, _stream_id(changed), merge)
     return sink
 
 
@@ -54,11 +59,11 @@ def run_title_count(spark: SparkSession, source_dir: str, delimiters: str, stop_
     words (column ``value``) are a static table joined to every batch."""
     lines = line_stream(spark, source_dir, fmt, max_files_per_trigger=max_files_per_trigger)
     counts = words.word_count(lines, delimiters, stop_words)
-    return _start(counts, state_dir, "update", _to_table(result_dir), available_now)
+    return _start(counts, state_dir, "update", _to_table(result_dir, newest_row("word")), available_now)
 
 
 def title_count_result(spark: SparkSession, result_dir: str) -> DataFrame:
-    return read_latest(spark, result_dir, ["word"], "word STRING, count BIGINT")
+    return read_table(spark, result_dir, "word STRING, count BIGINT", newest_row("word"))
 
 
 # -- visitor log -------------------------------------------------------------
@@ -73,11 +78,11 @@ def run_visit_pair_counts(spark: SparkSession, source_dir: str, state_dir: str,
                           fmt: str = "parquet") -> StreamingQuery:
     """Running row counts per visitor/visitee pair label."""
     counts = visit_ops.visit_pair_counts(_visits(spark, source_dir, max_files_per_trigger, fmt))
-    return _start(counts, state_dir, "update", _to_table(result_dir), available_now)
+    return _start(counts, state_dir, "update", _to_table(result_dir, newest_row("pair")), available_now)
 
 
 def visit_pair_counts_result(spark: SparkSession, result_dir: str) -> DataFrame:
-    return read_latest(spark, result_dir, ["pair"], "pair STRING, visits BIGINT")
+    return read_table(spark, result_dir, "pair STRING, visits BIGINT", newest_row("pair"))
 
 
 def run_visitor_span(spark: SparkSession, source_dir: str, state_dir: str, result_dir: str, fmt: str = "text",
@@ -85,12 +90,12 @@ def run_visitor_span(spark: SparkSession, source_dir: str, state_dir: str, resul
     """First and last appointment-made time and rows of each visitor, over log
     files that arrive in any order."""
     span = visit_ops.visitor_span(_visits(spark, source_dir, max_files_per_trigger, fmt))
-    return _start(span, state_dir, "update", _to_table(result_dir), available_now)
+    return _start(span, state_dir, "update", _to_table(result_dir, newest_row("visitor")), available_now)
 
 
 def visitor_span_result(spark: SparkSession, result_dir: str) -> DataFrame:
-    return read_latest(spark, result_dir, ["visitor"],
-                       "visitor STRING, first_at TIMESTAMP_NTZ, last_at TIMESTAMP_NTZ, visits BIGINT")
+    return read_table(spark, result_dir, "visitor STRING, first_at TIMESTAMP_NTZ, last_at TIMESTAMP_NTZ, visits BIGINT",
+                      newest_row("visitor"))
 
 
 def run_hourly_punctuality(spark: SparkSession, source_dir: str, state_dir: str, result_dir: str,
@@ -99,13 +104,12 @@ def run_hourly_punctuality(spark: SparkSession, source_dir: str, state_dir: str,
     """Running punctuality statistics per appointment hour.  No row is
     dropped for arriving late: the state holds the 24 hourly groups."""
     stats = visit_ops.hourly_punctuality(visit_ops.arrival_delays(_visits(spark, source_dir, max_files_per_trigger, fmt)))
-    return _start(stats, state_dir, "update", _to_table(result_dir), available_now)
+    return _start(stats, state_dir, "update", _to_table(result_dir, newest_row("hour")), available_now)
 
 
 def hourly_punctuality_result(spark: SparkSession, result_dir: str) -> DataFrame:
-    return read_latest(spark, result_dir, ["hour"],
-                       "hour INT, appointments BIGINT, mean_abs_delay DOUBLE, late BIGINT, "
-                       "mean_late DOUBLE, early BIGINT, mean_early DOUBLE")
+    return read_table(spark, result_dir, "hour INT, appointments BIGINT, mean_abs_delay DOUBLE, late BIGINT, "
+                                         "mean_late DOUBLE, early BIGINT, mean_early DOUBLE", newest_row("hour"))
 
 
 def run_top_visit_pairs(spark: SparkSession, source_dir: str, state_dir: str, result_dir: str,
@@ -119,33 +123,40 @@ def run_top_visit_pairs(spark: SparkSession, source_dir: str, state_dir: str, re
     counts = visit_ops.visit_pair_counts(_visits(spark, source_dir, max_files_per_trigger))
 
     def sink(changed: DataFrame, batch_id: int) -> None:
-        previous = read_batch_before(spark, result_dir, batch_id)
+        previous = read_batch(spark, result_dir, before=batch_id)
         candidates = changed.select("pair", "visits")
         if previous is not None:
             candidates = candidates.unionByName(previous.select("pair", "visits"))
         best = candidates.groupBy("pair").agg(F.max("visits").alias("visits"))
-        write_batch(visit_ops.top_visit_pairs(best, n), result_dir, batch_id)
+        write_batch(visit_ops.top_visit_pairs(best, n), result_dir, batch_id, _stream_id(changed))
 
     return _start(counts, state_dir, "update", sink, available_now)
 
 
 def top_visit_pairs_result(spark: SparkSession, result_dir: str) -> DataFrame:
-    latest = read_batch_before(spark, result_dir, 1 << 62)
+    latest = read_batch(spark, result_dir)
     if latest is None:
         return spark.createDataFrame([], "position INT, pair STRING, visits BIGINT")
     return latest.select("position", "pair", "visits")
 
 
+def _merged_lines(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("line").agg(F.min("first_received_at").alias("first_received_at"),
+                                    F.max("last_received_at").alias("last_received_at"), F.sum("copies").alias("copies"))
+
+
 def run_visit_log_upsert(spark: SparkSession, source_dir: str, state_dir: str, result_dir: str,
                          max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Merge released log batches into one row per distinct line: first and
     last release time and the number of copies.  Every batch is reduced on its
     own and readers merge the batches, so no state is kept; a batch that Spark
     repeats after a stop counts once."""
+    to_table = _to_table(result_dir, _merged_lines)
+
     def sink(rows: DataFrame, batch_id: int) -> None:
-        write_batch(rows.groupBy("line").agg(F.min("received_at").alias("first_received_at"),
-                                             F.max("received_at").alias("last_received_at"),
-                                             F.count(F.lit(1)).alias("copies")), result_dir, batch_id)
+        once = rows.select("line", F.col("received_at").alias("first_received_at"),
+                           F.col("received_at").alias("last_received_at"), F.lit(1).alias("copies"))
+        to_table(_merged_lines(once), batch_id)
 
     rows = line_stream(spark, source_dir, "parquet", with_received_at=True,
                        max_files_per_trigger=max_files_per_trigger)
@@ -153,11 +164,8 @@ def run_visit_log_upsert(spark: SparkSession, source_dir: str, state_dir: str, r
 
 
 def visit_log_upsert_result(spark: SparkSession, result_dir: str) -> DataFrame:
-    merged = read_all(spark, result_dir, "line STRING, first_received_at TIMESTAMP_NTZ, "
-                                         "last_received_at TIMESTAMP_NTZ, copies BIGINT")
-    return merged.groupBy("line").agg(F.min("first_received_at").alias("first_received_at"),
-                                      F.max("last_received_at").alias("last_received_at"),
-                                      F.sum("copies").alias("copies"))
+    return read_table(spark, result_dir, "line STRING, first_received_at TIMESTAMP_NTZ, "
+                                         "last_received_at TIMESTAMP_NTZ, copies BIGINT", _merged_lines)
 
 
 # -- daily counts with a lateness limit --------------------------------------
@@ -190,20 +198,20 @@ def run_daily_visits_with_lateness(spark: SparkSession, source_dir: str, state_d
     late = rows.where(F.col("late")).select(
         "received_at", "line", "day",
         F.datediff(F.to_date("received_at"), F.date_add("day", 1)).cast("int").alias("days_late"))
-    q1 = _start(daily, f"{base}/daily", "update", _to_table(f"{out}/daily"), available_now)
+    q1 = _start(daily, f"{base}/daily", "update", _to_table(f"{out}/daily", newest_row("day")), available_now)
     q2 = _start(late, f"{base}/late", "append", _to_table(f"{out}/late"), available_now)
     return [q1, q2]
 
 
 def late_visit_rows_result(spark: SparkSession, result_dir: str) -> DataFrame:
-    return read_all(spark, f"{result_dir.rstrip('/')}/late",
-                    "received_at TIMESTAMP_NTZ, line STRING, day DATE, days_late INT")
+    return read_table(spark, f"{result_dir.rstrip('/')}/late",
+                      "received_at TIMESTAMP_NTZ, line STRING, day DATE, days_late INT")
 
 
 def daily_visits_with_lateness_result(spark: SparkSession, result_dir: str, closed_only: bool = False) -> DataFrame:
     """On-time and late rows per day; with ``closed_only`` just the days whose
     limit the newest row seen on any day has passed, which are final."""
-    days = read_latest(spark, f"{result_dir.rstrip('/')}/daily", ["day"], _DAILY)
+    days = read_table(spark, f"{result_dir.rstrip('/')}/daily", _DAILY, newest_row("day"))
     if closed_only:
         newest = days.agg(F.max("last_received_at")).first()[0]
         days = days.where(F.date_add("day", CLOSE_AFTER_DAYS + 1).cast("timestamp_ntz") <= F.lit(newest).cast("timestamp_ntz"))
@@ -220,12 +228,12 @@ def run_tag_report(spark: SparkSession, source_dir: str, state_dir: str, result_
     first waits in the state until its question arrives."""
     posts = parse_posts(line_stream(spark, source_dir, fmt, max_files_per_trigger=max_files_per_trigger))
     flat = post_ops.question_threads(posts, answer_types)
-    return _start(flat, state_dir, "update", _to_table(result_dir), available_now)
+    return _start(flat, state_dir, "update", _to_table(result_dir, newest_row("qid")), available_now)
 
 
 def tag_report_result(spark: SparkSession, result_dir: str) -> DataFrame:
-    threads = read_latest(spark, result_dir, ["qid"],
-                          "qid STRING, has_question INT, tag STRING, solved BOOLEAN, answers BIGINT")
+    threads = read_table(spark, result_dir, "qid STRING, has_question INT, tag STRING, solved BOOLEAN, answers BIGINT",
+                         newest_row("qid"))
     counts = threads.where(F.col("has_question") == 1).select(
         F.col("qid").alias("id"), "tag", "solved", "answers")
     return post_ops.tag_stats(counts)

@@ -1,84 +1,114 @@
 """The updatable result table shared by the streaming jobs.
 
-Layout: ``<table>/batch=<id>/attempt=<uuid>/`` holds the rows micro-batch
-``id`` changed.  A replayed batch writes a new attempt next to the old one
-instead of deleting it; readers take exactly one complete attempt (the
-first by name with a ``_SUCCESS`` marker) per batch, and replays write the
-same rows, so the table reads the same either way.
+Layout: ``<table>/stream=<id>/batch=<n>/copy=<kind>-<uuid>/``.  A copy of kind
+``changes`` holds the rows that micro-batch ``n`` changed; now and then one of
+kind ``full`` holds the whole table after it, so readers need only the last
+full copy and the batches since.  A replayed batch writes new copies next to
+the old ones instead of deleting them; readers take one complete copy (with a
+``_SUCCESS`` marker) of each kind, and replays write the same rows, so the table
+reads the same either way.  A table belongs to the stream that began it: batch
+numbers of another one start anew and would mix with its own.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-BATCH_COL = "batch"
-
-
-def write_batch(changed: DataFrame, table_dir: str, batch_id: int) -> None:
-    """Store the rows a micro-batch changed in a fresh attempt folder."""
-    path = f"{table_dir.rstrip('/')}/{BATCH_COL}={int(batch_id)}/attempt={uuid.uuid4().hex}"
-    changed.write.mode("errorifexists").parquet(path)
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
-
-
-def committed_batches(spark: SparkSession, table_dir: str) -> dict[int, str]:
-    """Batch id -> the path of its chosen complete attempt."""
-    fs, root, jvm = _fs(spark, table_dir)
-    if not fs.exists(root):
-        return {}
-    chosen = {}
-    for batch in fs.listStatus(root):
-        name = batch.getPath().getName()
-        if not name.startswith(f"{BATCH_COL}="):
-            continue
-        attempts = sorted(a.getPath().toString() for a in fs.listStatus(batch.getPath())
-                          if a.getPath().getName().startswith("attempt=")
-                          and fs.exists(jvm.org.apache.hadoop.fs.Path(a.getPath(), "_SUCCESS")))
-        if attempts:
-            chosen[int(name.split("=", 1)[1])] = attempts[0]
-    return chosen
-
-
-def _read(spark: SparkSession, table_dir: str, schema: str, batches: dict[int, str]) -> DataFrame | None:
-    if not batches:
-        return None
-    return (spark.read.option("basePath", table_dir).parquet(*batches.values())
-            .drop("attempt"))
-
-
-def read_latest(spark: SparkSession, table_dir: str, keys: Sequence[str], schema: str) -> DataFrame:
-    """The current table: for every key, the row of the newest batch.
-
-    ``schema`` (DDL) gives the columns when no batch has been written."""
-    rows = _read(spark, table_dir, schema, committed_batches(spark, table_dir))
-    if rows is None:
-        return spark.createDataFrame([], schema)
-    values = [c for c in rows.columns if c not in keys and c != BATCH_COL]
-    latest = rows.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), F.col(BATCH_COL)).alias("_row"))
-    return latest.select(*keys, *[F.col("_row")[v].alias(v) for v in values])
-
-
-def read_all(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
-    """Every row appended to an append-only batch table (side outputs)."""
-    rows = _read(spark, table_dir, schema, committed_batches(spark, table_dir))
+from textloom.storage import file_system
+
+# Batches from one full copy to the next.
+FULL_EVERY = 50
+# Brings the rows of several batches (column ``batch``) together to those of the table.
+Merge = Callable[[DataFrame], DataFrame]
+
+
+def newest_row(*keys: str) -> Merge:
+    """For every key, the row of the newest batch."""
+    def merge(rows: DataFrame) -> DataFrame:
+        values = [c for c in rows.columns if c not in (*keys, "batch")]
+        latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("row"))
+        return latest.select(*keys, *(F.col("row")[v].alias(v) for v in values))
+    return merge
+
+
+def _children(spark: SparkSession, folder: str, column: str) -> dict[str, str]:
+    """Value -> path of the folders ``column=<value>`` in ``folder``."""
+    store, path = file_system(spark, folder)
+    found = (status.getPath() for status in (store.listStatus(path) if store.exists(path) else ()))
+    return {p.getName().split("=", 1)[1]: p.toString() for p in found if p.getName().startswith(f"{column}=")}
+
+
+def _stream_folder(spark: SparkSession, table_dir: str) -> tuple[str | None, str | None]:
+    """The id and folder of the stream that a table belongs to, if it has begun."""
+    streams = _children(spark, table_dir, "stream")
+    if len(streams) > 1:
+        raise ValueError(f"{table_dir} holds the results of several streams")
+    return next(iter(streams.items()), (None, None))
+
+
+def _complete(spark: SparkSession, batch_dir: str) -> dict[str, str]:
+    """Kind -> path of a batch's first complete copy of that kind."""
+    found = {}
+    for name, path in sorted(_children(spark, batch_dir, "copy").items()):
+        store, marker = file_system(spark, f"{path}/_SUCCESS")
+        if store.exists(marker):
+            found.setdefault(name.split("-")[0], path)
+    return found
+
+
+def write_batch(changed: DataFrame, table_dir: str, batch_id: int, stream: str, merge: Merge | None = None,
+                full_every: int = FULL_EVERY) -> None:
+    """Store the rows a micro-batch of ``stream`` changed and, with ``merge``,
+    the whole table after every ``full_every`` batches.  A table of another
+    stream is refused."""
+    spark = changed.sparkSession
+    owner, _ = _stream_folder(spark, table_dir)
+    if owner not in (None, stream):
+        raise ValueError(f"{table_dir} holds the results of another stream; a new progress folder needs a new result folder")
+    folder = f"{table_dir.rstrip('/')}/stream={stream}"
+    changed.write.parquet(f"{folder}/batch={batch_id}/copy=changes-{uuid.uuid4().hex}")
+    if merge and (batch_id + 1) % full_every == 0:
+        whole = merge(_rows(spark, folder, whole_table=True))
+        whole.write.parquet(f"{folder}/batch={batch_id}/copy=full-{uuid.uuid4().hex}")
+
+
+def _rows(spark: SparkSession, folder: str, whole_table: bool) -> DataFrame | None:
+    """The rows of all batches, or of the last full copy and the batches since."""
+    batches, paths = _children(spark, folder, "batch"), []
+    for number in sorted(batches, key=int, reverse=True):
+        copies = _complete(spark, batches[number])
+        if whole_table and "full" in copies:
+            paths.append(copies["full"])
+            break
+        if "changes" in copies:
+            paths.append(copies["changes"])
+    return spark.read.option("basePath", folder).parquet(*paths).drop("copy") if paths else None
+
+
+def read_table(spark: SparkSession, table_dir: str, schema: str, merge: Merge | None = None) -> DataFrame:
+    """The current table: all batches brought together by ``merge``, or every
+    row of theirs without it.  ``schema`` (DDL) gives the columns when no batch
+    has been written."""
+    _, folder = _stream_folder(spark, table_dir)
+    rows = _rows(spark, folder, whole_table=merge is not None) if folder else None
     if rows is None:
         return spark.createDataFrame([], schema)
-    return rows.drop(BATCH_COL)
+    return merge(rows) if merge else rows.drop("batch")
 
 
-def read_batch_before(spark: SparkSession, table_dir: str, before: int) -> DataFrame | None:
-    """The rows of the newest committed batch older than ``before``."""
-    older = {b: p for b, p in committed_batches(spark, table_dir).items() if b < before}
-    if not older:
+def read_batch(spark: SparkSession, table_dir: str, before: int | None = None) -> DataFrame | None:
+    """The rows of the newest batch, or of the newest one ``before`` a number."""
+    _, folder = _stream_folder(spark, table_dir)
+    if folder is None:
         return None
-    return spark.read.parquet(older[max(older)])
+    # Batches are numbered without gaps, so the first look nearly always succeeds.
+    last = before if before is not None else max(map(int, _children(spark, folder, "batch")), default=-1) + 1
+    for number in range(last - 1, -1, -1):
+        copies = _complete(spark, f"{folder}/batch={number}")
+        if "changes" in copies:
+            return spark.read.parquet(copies["changes"])
+    return None
