@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from textloom.plans import jobs
 from textloom.plans.suite import run_report_suite
@@ -62,9 +63,9 @@ def test_word_jobs(inputs, tmp_path):
     assert read_folder(f"{out}/top") == ["quick\t6", "fox\t3", "dog\t2"]
     run("top_title_statistics", inputs, f"{out}/stats", "--n", "3")
     assert read_folder(f"{out}/stats") == ["Mean\t3", "Sum\t11", "Min\t2", "Max\t6", "Var\t3"]
-    with pytest.raises(Exception):
+    with pytest.raises(AnalysisException, match="already exists"):
         run("title_count", inputs, f"{out}/count")
-    run("title_count", inputs, f"{out}/count", "--mode", "overwrite")
+    assert len(read_folder(f"{out}/count")) == 4
 
 
 def test_link_jobs(inputs, tmp_path):

@@ -2,8 +2,8 @@
 writes it as a text folder.
 
 Inputs may be plain text files or folders (one record per line) or Parquet
-line tables.  Outputs fail if they exist unless ``mode='overwrite'`` is
-passed.  Run a job from the command line with::
+line tables.  A job fails if its output exists, and deletes nothing.  Run one
+from the command line with::
 
     python -m textloom.plans.jobs title_count --titles T --stop-words S \\
         --delimiters D --output OUT
@@ -39,121 +39,113 @@ def _counts(spark, titles, stop_words, delimiters) -> DataFrame:
                             read_lookup(spark, stop_words))
 
 
-def title_count(spark: SparkSession, titles: str, stop_words: str, delimiters: str, output: str,
-                mode: str = "errorifexists") -> None:
+def title_count(spark: SparkSession, titles: str, stop_words: str, delimiters: str, output: str) -> None:
     """``word TAB count`` for every title word left after stop-word removal."""
-    write_lines(tsv_lines(_counts(spark, titles, stop_words, delimiters), ["word", "count"]), output, mode)
+    write_lines(tsv_lines(_counts(spark, titles, stop_words, delimiters), ["word", "count"]), output)
 
 
-def top_titles(spark: SparkSession, titles: str, stop_words: str, delimiters: str, output: str,
-               n: int = 10, mode: str = "errorifexists") -> None:
+def top_titles(spark: SparkSession, titles: str, stop_words: str, delimiters: str, output: str, n: int = 10) -> None:
     """The ``n`` most frequent title words, ``word TAB count`` in order."""
     top = words.top_words(_counts(spark, titles, stop_words, delimiters), n)
-    write_lines(tsv_lines(top, ["word", "count"], keep=["position"]), output, mode,
+    write_lines(tsv_lines(top, ["word", "count"], keep=["position"]), output,
                 order_by=[F.col("position")], single_file=True)
 
 
-def top_title_statistics(spark: SparkSession, titles: str, stop_words: str, delimiters: str,
-                         output: str, n: int = 10, mode: str = "errorifexists") -> None:
+def top_title_statistics(spark: SparkSession, titles: str, stop_words: str, delimiters: str, output: str,
+                         n: int = 10) -> None:
     """Mean, Sum, Min, Max and Var lines of the ``n`` largest word counts."""
     stats = words.top_word_stats(_counts(spark, titles, stop_words, delimiters), n)
-    write_lines(stats_lines(stats), output, mode, order_by=[F.col("seq")], single_file=True)
+    write_lines(stats_lines(stats), output, order_by=[F.col("seq")], single_file=True)
 
 
-def orphan_pages(spark: SparkSession, links: str, output: str, mode: str = "errorifexists") -> None:
+def orphan_pages(spark: SparkSession, links: str, output: str) -> None:
     """Ids mentioned exactly once in the link file, one per line."""
     graph = read_adjacency(spark, links)
-    write_lines(tsv_lines(link_ops.orphan_pages(graph), ["node"]), output, mode)
+    write_lines(tsv_lines(link_ops.orphan_pages(graph), ["node"]), output)
 
 
-def top_popular_links(spark: SparkSession, links: str, output: str, n: int = 10,
-                      mode: str = "errorifexists") -> None:
+def top_popular_links(spark: SparkSession, links: str, output: str, n: int = 10) -> None:
     """The ``n`` most linked pages, ``node TAB in_links`` in order."""
     top = link_ops.top_linked_pages(read_adjacency(spark, links).edges, n)
-    write_lines(tsv_lines(top, ["node", "in_links"], keep=["position"]), output, mode,
+    write_lines(tsv_lines(top, ["node", "in_links"], keep=["position"]), output,
                 order_by=[F.col("position")], single_file=True)
 
 
-def popularity_league(spark: SparkSession, links: str, league: str, output: str,
-                      mode: str = "errorifexists") -> None:
+def popularity_league(spark: SparkSession, links: str, league: str, output: str) -> None:
     """``node TAB league_rank`` for every linked league member."""
     members = read_lookup(spark, league, "bigint").withColumnRenamed("value", "node")
     ranked = link_ops.league_rank(read_adjacency(spark, links).edges, members)
-    write_lines(tsv_lines(ranked, ["node", "league_rank"]), output, mode)
+    write_lines(tsv_lines(ranked, ["node", "league_rank"]), output)
 
 
-def top_visit_pairs(spark: SparkSession, visits: str, output: str, n: int = 10,
-                    mode: str = "errorifexists") -> None:
+def top_visit_pairs(spark: SparkSession, visits: str, output: str, n: int = 10) -> None:
     """The ``n`` most frequent visitor/visitee pairs, ascending."""
     top = visit_ops.top_visit_pairs(visit_ops.visit_pair_counts(read_visits(spark, visits)), n)
-    write_lines(tsv_lines(top, ["pair", "visits"], keep=["position"]), output, mode,
+    write_lines(tsv_lines(top, ["pair", "visits"], keep=["position"]), output,
                 order_by=[F.col("position")], single_file=True)
 
 
-def visitor_span(spark: SparkSession, visits: str, output: str, mode: str = "errorifexists") -> None:
+def visitor_span(spark: SparkSession, visits: str, output: str) -> None:
     """``visitor TAB first last count`` with classic long dates."""
-    write_lines(span_lines(visit_ops.visitor_span(read_visits(spark, visits))), output, mode)
+    write_lines(span_lines(visit_ops.visitor_span(read_visits(spark, visits))), output)
 
 
-def incomplete_visits_with_sample(spark: SparkSession, visits: str, output: str,
-                                  fraction: float = 0.1, seed: int | None = None,
-                                  single_file: bool = False, mode: str = "errorifexists") -> None:
+def incomplete_visits_with_sample(spark: SparkSession, visits: str, output: str, fraction: float = 0.1,
+                                  seed: int | None = None, single_file: bool = False) -> None:
     """Every incomplete log line plus a random ``fraction`` of the others,
     sorted by line.  The folder is globally sorted across its part files;
     ``single_file=True`` writes one file through one task instead."""
     kept = visit_ops.sample_keep_incomplete(read_visits(spark, visits), fraction=fraction, seed=seed)
-    write_lines(kept.select("line"), output, mode, order_by=[F.col("line")], single_file=single_file)
+    write_lines(kept.select("line"), output, order_by=[F.col("line")], single_file=single_file)
 
 
-def hourly_punctuality(spark: SparkSession, visits: str, output: str, mode: str = "errorifexists") -> None:
+def hourly_punctuality(spark: SparkSession, visits: str, output: str) -> None:
     """One line of named punctuality values per appointment hour."""
     stats = visit_ops.hourly_punctuality(visit_ops.arrival_delays(read_visits(spark, visits)))
-    write_lines(punctuality_lines(stats), output, mode)
+    write_lines(punctuality_lines(stats), output)
 
 
 def pagerank_ideal(spark: SparkSession, links: str, output: str, k: int = 15, n: int | None = None,
-                   state_dir: str | None = None, mode: str = "errorifexists") -> None:
+                   state_dir: str | None = None) -> None:
     """Undamped PageRank after exactly ``k`` rounds, ``node TAB rank``.
     Passing the same ``state_dir`` again resumes after its last written
     round."""
-    pagerank_taxed(spark, links, output, k=k, beta=1.0, n=n, state_dir=state_dir, mode=mode)
+    pagerank_taxed(spark, links, output, k=k, beta=1.0, n=n, state_dir=state_dir)
 
 
 def pagerank_taxed(spark: SparkSession, links: str, output: str, k: int = 15, beta: float = 1.0,
-                   n: int | None = None, state_dir: str | None = None, mode: str = "errorifexists") -> None:
+                   n: int | None = None, state_dir: str | None = None) -> None:
     """PageRank with teleport, ``k`` rounds, ``node TAB rank``.  Ids are
     opaque text, as in the classic job."""
     graph = read_adjacency(spark, links, id_type="string")
     ranks = pr.pagerank(graph, k=k, beta=beta, n=n, run_dir=state_dir)
-    write_lines(tsv_lines(ranks, ["node", "rank"]), output, mode)
+    write_lines(tsv_lines(ranks, ["node", "rank"]), output)
 
 
-def _tag_report(spark, posts, output, answer_types, mode, single_file):
+def _tag_report(spark, posts, output, answer_types, single_file):
     counts = post_ops.question_answer_counts(read_posts(spark, posts), answer_types=answer_types)
     report = post_ops.tag_report(counts)
-    write_lines(tag_lines(report), output, mode, order_by=[F.col("position")], single_file=single_file)
+    write_lines(tag_lines(report), output, order_by=[F.col("position")], single_file=single_file)
 
 
-def tag_report(spark: SparkSession, posts: str, output: str, single_file: bool = False,
-               mode: str = "errorifexists") -> None:
+def tag_report(spark: SparkSession, posts: str, output: str, single_file: bool = False) -> None:
     """Per-tag report, every non-question post counted as an answer."""
-    _tag_report(spark, posts, output, None, mode, single_file)
+    _tag_report(spark, posts, output, None, single_file)
 
 
-def tag_report_type2(spark: SparkSession, posts: str, output: str, single_file: bool = False,
-                     mode: str = "errorifexists") -> None:
+def tag_report_type2(spark: SparkSession, posts: str, output: str, single_file: bool = False) -> None:
     """Per-tag report counting only type-2 posts as answers."""
-    _tag_report(spark, posts, output, [2], mode, single_file)
+    _tag_report(spark, posts, output, [2], single_file)
 
 
-def visit_log_load(spark: SparkSession, visits: str, output: str, mode: str = "errorifexists") -> None:
+def visit_log_load(spark: SparkSession, visits: str, output: str) -> None:
     """Tables of visits and of bad lines, and an account per month."""
-    load_visits(read_lines(spark, visits), output, mode).orderBy("month").show(1000, truncate=False)
+    load_visits(read_lines(spark, visits), output).orderBy("month").show(1000, truncate=False)
 
 
-def post_dump_load(spark: SparkSession, posts: str, output: str, mode: str = "errorifexists") -> None:
+def post_dump_load(spark: SparkSession, posts: str, output: str) -> None:
     """Tables of posts and of bad lines, and an account by outcome."""
-    load_posts(read_lines(spark, posts), output, mode).orderBy("outcome").show(1000, truncate=False)
+    load_posts(read_lines(spark, posts), output).orderBy("outcome").show(1000, truncate=False)
 
 
 # Jobs that fill tables; all others write text reports.
@@ -189,7 +181,6 @@ def main(argv: list[str] | None = None) -> int:
         for opt in inputs:
             p.add_argument("--" + opt.replace("_", "-"), required=True, dest=opt)
         p.add_argument("--output", required=True)
-        p.add_argument("--mode", default="errorifexists", choices=["errorifexists", "overwrite"])
         params = fn.__code__.co_varnames[:fn.__code__.co_argcount]
         for opt, kind in _NUMERIC.items():
             if opt in params:

@@ -31,13 +31,13 @@ SELECT outcome, count(*) AS lines FROM (
   FROM sp) GROUP BY outcome"""
 
 
-def load_visits(lines: DataFrame, output: str, mode: str = "errorifexists") -> DataFrame:
+def load_visits(lines: DataFrame, output: str) -> DataFrame:
     """Write ``visits`` and ``bad_lines`` below ``output`` and return, per month
     of release, the lines received and loaded and the bad ones by reason.
     Lines without visitee or with a bad time are in both tables."""
     spark = lines.sparkSession
-    parse_visits(lines).select(*VISIT_COLUMNS).write.mode(mode).parquet(f"{output}/visits")
-    visit_quarantine(lines).write.mode(mode).parquet(f"{output}/bad_lines")
+    parse_visits(lines).select(*VISIT_COLUMNS).write.parquet(f"{output}/visits")
+    visit_quarantine(lines).write.parquet(f"{output}/bad_lines")
     loaded = spark.read.parquet(f"{output}/visits").select("received_at", F.lit("loaded").alias("reason"))
     bad = spark.read.parquet(f"{output}/bad_lines").select("received_at", "reason")
     month = F.trunc("received_at", "month").alias("month")
@@ -46,12 +46,12 @@ def load_visits(lines: DataFrame, output: str, mode: str = "errorifexists") -> D
         *(F.count_if(F.col("reason") == reason).alias(reason) for reason in ("loaded", "short", "no_visitee", "bad_time")))
 
 
-def load_posts(lines: DataFrame, output: str, mode: str = "errorifexists") -> DataFrame:
+def load_posts(lines: DataFrame, output: str) -> DataFrame:
     """Write ``posts`` and ``bad_lines`` below ``output`` and return the number
     of lines by outcome: their post type, or why they are bad."""
     spark = lines.sparkSession
-    parse_posts(lines).write.mode(mode).parquet(f"{output}/posts")
-    post_quarantine(lines).write.mode(mode).parquet(f"{output}/bad_lines")
+    parse_posts(lines).write.parquet(f"{output}/posts")
+    post_quarantine(lines).write.parquet(f"{output}/bad_lines")
     loaded = spark.read.parquet(f"{output}/posts").select(F.col("post_type").cast("string").alias("outcome"))
     bad = spark.read.parquet(f"{output}/bad_lines").select(F.col("reason").alias("outcome"))
     return loaded.unionByName(bad).groupBy("outcome").agg(F.count("*").alias("lines"))

@@ -7,12 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 
 
-def write_lines(lines: DataFrame, path: str, mode: str = "errorifexists",
-                order_by: Sequence[Column] | None = None, single_file: bool = False) -> None:
-    """Write the ``line`` column of ``lines`` as a text folder.
-
-    ``mode='errorifexists'`` (the default) fails when ``path`` exists;
-    ``'overwrite'`` replaces it and must be asked for by the caller.
+def write_lines(lines: DataFrame, path: str, order_by: Sequence[Column] | None = None,
+                single_file: bool = False) -> None:
+    """Write the ``line`` column of ``lines`` as a text folder.  It is an error
+    if ``path`` exists.
 
     With ``order_by`` the folder is globally ordered: part files hold
     consecutive ranges, so reading them in name order gives the rows in
@@ -25,12 +23,11 @@ def write_lines(lines: DataFrame, path: str, mode: str = "errorifexists",
         out = ordered.select("line")
     elif single_file:
         out = out.coalesce(1)
-    out.write.mode(mode).text(path)
+    out.write.text(path)
 
 
-def write_report(df: DataFrame, path: str, layout: str = "tsv", mode: str = "errorifexists",
-                 order_by: Sequence[Column] | None = None, columns: Sequence[str] | None = None,
-                 single_file: bool = False) -> None:
+def write_report(df: DataFrame, path: str, layout: str = "tsv", order_by: Sequence[Column] | None = None,
+                 columns: Sequence[str] | None = None, single_file: bool = False) -> None:
     """Write a result in one of the report layouts:
 
     * ``tsv`` -- ``columns`` (default: all) joined by tabs;
@@ -49,17 +46,17 @@ def write_report(df: DataFrame, path: str, layout: str = "tsv", mode: str = "err
     if layout == "tsv":
         cols = list(columns or df.columns)
         if order_by is None:
-            write_lines(reports.tsv_lines(df, cols), path, mode)
+            write_lines(reports.tsv_lines(df, cols), path)
         else:
-            write_lines(reports.tsv_lines(df, cols, keep=df.columns), path, mode,
+            write_lines(reports.tsv_lines(df, cols, keep=df.columns), path,
                         order_by=order_by, single_file=single_file)
     elif layout == "stats":
-        write_lines(reports.stats_lines(df), path, mode, order_by=[F.col("seq")], single_file=True)
+        write_lines(reports.stats_lines(df), path, order_by=[F.col("seq")], single_file=True)
     elif layout == "span":
-        write_lines(reports.span_lines(df), path, mode)
+        write_lines(reports.span_lines(df), path)
     elif layout == "punctuality":
-        write_lines(reports.punctuality_lines(df), path, mode)
+        write_lines(reports.punctuality_lines(df), path)
     elif layout == "tags":
-        write_lines(reports.tag_lines(df), path, mode, order_by=[F.col("position")], single_file=single_file)
+        write_lines(reports.tag_lines(df), path, order_by=[F.col("position")], single_file=single_file)
     else:
         raise ValueError(f"unknown layout {layout!r}")
