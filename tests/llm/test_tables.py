@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+from datetime import datetime, timezone
 from itertools import product
 
 import numpy as np
@@ -50,7 +51,7 @@ def test_archive(spark, tmp_path):
             (5, "u", None), (-6, "u", ""), (9, "u", "x" * 999), (10, "u", "x" * 999), (11, "u", "y" * 1000), (12, "u", "y" * 1000)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
     path = str(tmp_path / "archive")
-    warc.write_archive(pages, path)
+    warc.write_archive(pages, path, captured=datetime(2024, 2, 3, 4, 5, 6, tzinfo=timezone.utc))
     records = warc.read_archive(spark, path)
     got = {r["page_id"]: r for r in warc.record_summary(records).collect()}
     holder = {1: 7, 2: 7, 11: 12}
@@ -61,6 +62,8 @@ def test_archive(spark, tmp_path):
     assert spark.read.parquet(f"{path}/payloads").count() == 5
     whole = [bytes(r[0]) for r in records.select(warc.record_bytes(records["header"], records["payload"])).collect()]
     assert all(x.startswith(b"WARC/1.1\r\n") and x.endswith(b"\r\n\r\n") and x.count(b"\r\nWARC-Type: ") == 1 for x in whole)
+    assert all(b"\r\nWARC-Date: 2024-02-03T04:05:06Z\r\n" in x for x in whole)
+    assert sum(b"\r\nWARC-Profile: " in x for x in whole) == len(holder)
     warc.write_archive(pages.limit(0), str(tmp_path / "none"))
     assert warc.read_archive(spark, str(tmp_path / "none")).count() == 0
 

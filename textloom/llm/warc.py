@@ -8,6 +8,8 @@ come back through a join of the two.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from textloom.storage import stored
 
 # Smaller payloads cost less than the bookkeeping of a revisit.
 LEAST_REVISIT = 1000
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
 def _line(name: str, value: Column) -> Column:
@@ -29,7 +32,7 @@ def _field(header: Column, name: str) -> Column:
 
 
 def write_archive(pages: DataFrame, path: str, page_id: str = "page_id", url: str = "url", html: str = "html",
-                  least_revisit: int = LEAST_REVISIT) -> None:
+                  least_revisit: int = LEAST_REVISIT, captured: datetime | None = None) -> None:
     """Write a record per row of ``pages`` into the new folder ``path``.
 
     The payload is the page in UTF-8, a null page an empty one.  Of the pages
@@ -37,7 +40,8 @@ def write_archive(pages: DataFrame, path: str, page_id: str = "page_id", url: st
     a response and the others revisit it; all smaller ones are responses.  Rows
     that repeat the largest id are all responses.  A page without id is a
     response only if no page of its payload has one.  A null address is left
-    out of the header."""
+    out of the header.  ``captured`` dates all records; the default is now."""
+    date = (captured or datetime.now(timezone.utc)).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.coalesce(F.col(html), F.lit("")).cast("binary")
     all_pages = pages.select(F.col(page_id).alias("page_id"), F.col(url).alias("url"), payload.alias("payload"),
                              F.unhex(F.sha2(payload, 256)).alias("address"))
@@ -56,7 +60,9 @@ def write_archive(pages: DataFrame, path: str, page_id: str = "page_id", url: st
         F.lit("WARC/1.1\r\n"),
         _line("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
         _line("WARC-Record-ID", F.concat(F.lit("<urn:page:"), F.col("page_id"), F.lit(">"))),
+        _line("WARC-Date", F.lit(date)),
         _line("WARC-Target-URI", F.col("url")),
+        _line("WARC-Profile", F.when(revisit, SAME_PAYLOAD)),
         _line("WARC-Refers-To", F.when(revisit, F.concat(F.lit("<urn:page:"), F.col("holder"), F.lit(">")))),
         _line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("sha1"))),
         _line("Content-Length", F.col("size")), F.lit("\r\n"))
