@@ -4,12 +4,14 @@ Each stage takes the documents that the one before it has kept and applies its
 decisions to them: low quality goes, of equal and of nearly equal documents one
 stays, secrets are masked, and the rest is packed.  Every stage's result is
 written to the shared work folder, which is also where the next one reads it.
-Stages keep the columns of their input, whatever they are, and treat rows that
-repeat an id alike; no documents give no sequences.
+Stages keep the columns of their input, whatever they are; no documents give no
+sequences.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,16 +27,31 @@ def select_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
     return quality.selected(docs, quality.train(docs, document_grades(spark, tables_dir)))
 
 
+def one_of_each(docs: DataFrame, grouped: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The row with the smallest id of each group, a row without id only if no
+    other has one.  ``grouped`` takes ``doc_id`` and ``text``, and gives each
+    ``doc_id`` its ``group``.
+
+    As ids may repeat or be missing, it gets row numbers for them.  These are
+    written with the rows, since a second read could number them differently."""
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "numbered")
+    groups = grouped(rows.select(F.col("row").alias("doc_id"), "doc.text")).withColumnRenamed("doc_id", "row")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
+    first = (groups.join(rows.select("row", "doc.doc_id"), "row").groupBy("group")
+             .agg(F.min_by("row", order).alias("row")))
+    return rows.join(first, "row", "left_semi").select("doc.*")
+
+
 def drop_equal(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each text; those without id stay."""
-    dropped = exact_dedup.exact_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """One document of each text."""
+    return one_of_each(docs, lambda rows: exact_dedup.exact_duplicates(rows)
+                       .select("doc_id", F.col("keep_id").alias("group")))
 
 
 def drop_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near duplicates; those without id stay."""
-    groups = simhash.near_duplicates(docs, shingle=4, distance=4)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of near duplicates."""
+    return one_of_each(docs, lambda rows: simhash.near_duplicates(rows, shingle=4, distance=4)
+                       .select("doc_id", F.col("component_id").alias("group")))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

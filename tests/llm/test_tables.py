@@ -8,6 +8,7 @@ from itertools import product
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from textloom.llm import chat, near_vectors, queries, warc
 
 
@@ -122,7 +123,6 @@ def test_conversations_over_several_tasks(spark):
 
 
 def test_pipeline(spark, data_root):
-    import corpus_pipeline
     folder = os.path.join(data_root, "sf0.001")
     docs = queries.table(spark, folder, "documents")
     sizes = [docs.count()]
@@ -136,3 +136,18 @@ def test_pipeline(spark, data_root):
     for _, stage in corpus_pipeline.STAGES:
         nothing = corpus_pipeline.stored(stage(spark, nothing, folder), "nothing")
     assert nothing.count() == 0
+
+
+LONG_TEXT = " ".join(f"word{i}" for i in range(400))
+
+
+def left(spark, stage, rows):
+    """The rows that ``stage`` leaves of made-up ones."""
+    docs = spark.createDataFrame(rows, "doc_id long, text string, row string").repartition(3)
+    return sorted(map(tuple, stage(spark, docs, "").collect()), key=str)
+
+
+@pytest.mark.parametrize("stage", [corpus_pipeline.drop_equal, corpus_pipeline.drop_similar])
+def test_dropping_a_copy_spares_other_texts_of_its_id(spark, stage):
+    rows = [(1, "a", "x"), (2, "a", "y"), (2, LONG_TEXT, "z")]
+    assert left(spark, stage, rows) == [rows[0], rows[2]]
