@@ -151,3 +151,9 @@ def left(spark, stage, rows):
 def test_dropping_a_copy_spares_other_texts_of_its_id(spark, stage):
     rows = [(1, "a", "x"), (2, "a", "y"), (2, LONG_TEXT, "z")]
     assert left(spark, stage, rows) == [rows[0], rows[2]]
+
+
+@pytest.mark.parametrize("stage", [corpus_pipeline.drop_equal, corpus_pipeline.drop_similar])
+def test_one_copy_stays_of_repeated_rows_and_rows_without_id(spark, stage):
+    rows = [(3, "a", "x")] * 4 + [(None, "a", "y")] * 2 + [(None, LONG_TEXT, "z")] * 3
+    assert left(spark, stage, rows) == [rows[0], rows[-1]]
