@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 BUCKETS = 1 << 22
 # Ratings that training uses at most; all documents are scored.
-SAMPLE = 10_000
+SAMPLE = 20_000
 # Features whose documents reach a grade less or more often than all do, by
 # fewer standard errors than this, say more about single documents than grades.
 LEAST_ERRORS = 5.0
