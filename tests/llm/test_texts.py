@@ -244,6 +244,15 @@ def test_quality_learns_grades(spark):
     assert kept == {i for i, r in got.items() if r["kept"]}
 
 
+def test_quality_learns_from_ratings_of_few_documents_among_many(spark):
+    # Made-up texts; most ratings are of other documents.
+    rows = [(i, f"word{i % 7} " + ("awful" if i % 2 else "fine")) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    ratings = spark.range(100_000).selectExpr("id as doc_id", "int(2 - id % 2 * 2) as grade")
+    got = by_id(quality.scored(docs, quality.train(docs, ratings, sample=150)))
+    assert all(got[i]["kept"] == (i % 2 == 0) for i in range(200))
+
+
 def test_unrated_documents_are_kept(spark, docs):
     none = spark.createDataFrame([], "doc_id long, grade int")
     model = quality.train(docs, none)

@@ -105,9 +105,11 @@ def fit(documents: list[np.ndarray], grades: np.ndarray, steps: int = 300, rate:
 def train(docs: DataFrame, ratings: DataFrame, doc_id: str = "doc_id", text: str = "text",
           sample: int = SAMPLE) -> Model | None:
     """Fit on the documents that ``ratings`` (``doc_id``, ``grade`` from 0) has
-    a grade for, or on ``sample`` ratings chosen by a hash of the id if there
-    are more.  None if no grade above 0 is found."""
-    rated = ratings.where("doc_id is not null and grade is not null").orderBy(F.xxhash64("doc_id"), "grade").limit(sample)
+    a grade for, or on ``sample`` of these ratings chosen by a hash of the id
+    if there are more.  None if no grade above 0 is found."""
+    ids = docs.select(F.col(doc_id).alias("doc_id")).distinct()
+    rated = (ratings.where("doc_id is not null and grade is not null").join(ids, "doc_id", "left_semi")
+             .orderBy(F.xxhash64("doc_id"), "grade").limit(sample))
 
     def hashed(batches):
         import pyarrow as pa
