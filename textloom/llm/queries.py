@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textloom.llm import bpe, chat, exact_dedup, near_vectors, packing, quality, secrets, simhash, token_counts, warc
+from textloom.llm import bpe, chat, exact_dedup, near_vectors, packing, quality, secrets, simhash, token_counts, top_products, warc
 from textloom.llm.storage import table
 from textloom.session import new_work_path
 
@@ -56,6 +56,11 @@ def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near_vectors.near_vectors(table(spark, tables_dir, "embeddings"), threshold=0.93)
 
 
+def closest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten largest inner products of every hundredth embedding with all others."""
+    return top_products.top_products(table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
 def context_limits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What each context limit keeps of the corpus."""
     return token_counts.context_limits(token_counts.length_histogram(table(spark, tables_dir, "documents"), vocabulary()))
