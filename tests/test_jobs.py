@@ -116,3 +116,24 @@ def test_suite_command_over_text_inputs(inputs, tmp_path, capsys):
     printed = dict(line.split("\t")[:2] for line in capsys.readouterr().out.splitlines())
     assert set(printed) == set(jobs.JOBS)
     assert printed["title_count"] == "4" and printed["orphan_pages"] == "4"
+
+
+def test_replace_option_keeps_the_old_output(inputs, tmp_path):
+    out = str(tmp_path / "count")
+    for extra in ((), ("--replace",)):
+        run("title_count", inputs, out, *extra)
+    assert len(read_folder(out)) > 0
+    assert sorted(p.split("-")[0] for p in os.listdir(tmp_path) if p.startswith("count")) == ["count", "count.replaced"]
+
+
+def test_monthly_table_job(inputs, tmp_path, capsys):
+    for _ in range(2):
+        jobs.main(["visit_log_by_month", "--visits", inputs["visits"], "--output", str(tmp_path / "table")])
+        assert capsys.readouterr().out.split() == ["__HIVE_DEFAULT_PARTITION__"]  # text files have no release time
+
+
+def test_accounts_are_printed_whole(tmp_path, capsys):
+    # Made-up posts of more types than a shortened listing would show.
+    posts = write(tmp_path / "posts.txt", [f"{i},{i},,,0," for i in range(1, 1501)])
+    jobs.main(["post_dump_load", "--posts", posts, "--output", str(tmp_path / "posts-table")])
+    assert len(capsys.readouterr().out.splitlines()) == 1501

@@ -8,9 +8,9 @@ import pytest
 
 from tests.conftest import duck_over
 from tests.helpers import rows
-from textloom.plans import links, loads, posts, titles, visits
+from textloom.plans import host_times, links, loads, posts, titles, visits
 
-MODULES = [titles, links, posts, visits, loads]
+MODULES = [titles, links, posts, visits, loads, host_times]
 
 
 def pairs():

@@ -1,13 +1,14 @@
 import datetime as dt
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.conftest import lines_df
 from textloom.functions.formatting import shortest_double_string, two_decimals_half_up
 from textloom.operators.reports import punctuality_lines, span_lines, stats_lines, tsv_lines
 from textloom.sources.lines import key_values, read_key_values, read_lines
-from textloom.sources.reports import write_lines
+from textloom.sources.reports import write_lines, write_report
 
 
 def test_stats_layout(spark):
@@ -86,3 +87,14 @@ def test_write_report_layouts(spark, tmp_path):
     assert parts[0].read_text().splitlines()[0] == "Mean\t3"
     with pytest.raises(ValueError):
         write_report(stats, str(tmp_path / "x"), layout="nope")
+
+
+def test_an_output_is_replaced_only_on_request(spark, tmp_path):
+    path = str(tmp_path / "report")
+    for text in ("old", "new"):
+        write_report(spark.createDataFrame([(text,)], "word string"), path, mode="replace")
+    with pytest.raises(AnalysisException):
+        write_report(spark.createDataFrame([("third",)], "word string"), path)
+    kept = [p for p in tmp_path.iterdir() if p.name.startswith("report.replaced-")]
+    assert len(kept) == 1 and len(list(tmp_path.iterdir())) == 2
+    assert [spark.read.text(str(p)).first()[0] for p in (path, kept[0])] == ["new", "old"]

@@ -2,8 +2,9 @@
 writes it as a text folder.
 
 Inputs may be plain text files or folders (one record per line) or Parquet
-line tables.  A job fails if its output exists, and deletes nothing.  Run one
-from the command line with::
+line tables.  A job fails if its output exists; with ``--replace`` it writes the
+new output first and keeps the old one beside it.  Run one from the command line
+with::
 
     python -m textloom.plans.jobs title_count --titles T --stop-words S \\
         --delimiters D --output OUT
@@ -27,11 +28,12 @@ from textloom.operators import words
 from textloom.operators.reports import (punctuality_lines, span_lines, stats_lines, tag_lines,
                                         tsv_lines)
 from textloom.sources.adjacency import read_adjacency
-from textloom.plans.loads import load_posts, load_visits
+from textloom.plans.loads import add_months, load_posts, load_visits
 from textloom.sources.lines import read_delimiters, read_lines, read_lookup
 from textloom.sources.posts import read_posts
 from textloom.sources.reports import write_lines
 from textloom.sources.visits import read_visits
+from textloom.storage import replaced
 
 
 def _counts(spark, titles, stop_words, delimiters) -> DataFrame:
@@ -138,18 +140,31 @@ def tag_report_type2(spark: SparkSession, posts: str, output: str, single_file:
     _tag_report(spark, posts, output, [2], single_file)
 
 
+def _print(account: DataFrame) -> None:
+    print("\t".join(account.columns))
+    for row in account.toLocalIterator():
+        print("\t".join("" if value is None else str(value) for value in row))
+
+
 def visit_log_load(spark: SparkSession, visits: str, output: str) -> None:
     """Tables of visits and of bad lines, and an account per month."""
-    load_visits(read_lines(spark, visits), output).orderBy("month").show(1000, truncate=False)
+    _print(load_visits(read_lines(spark, visits), output).orderBy("month"))
 
 
 def post_dump_load(spark: SparkSession, posts: str, output: str) -> None:
     """Tables of posts and of bad lines, and an account by outcome."""
-    load_posts(read_lines(spark, posts), output).orderBy("outcome").show(1000, truncate=False)
+    _print(load_posts(read_lines(spark, posts), output).orderBy("outcome"))
+
+
+def visit_log_by_month(spark: SparkSession, visits: str, output: str) -> None:
+    """Add the release months that the table at ``output`` doesn't hold yet."""
+    for month in add_months(read_lines(spark, visits), output):
+        print(month)
 
 
 # Jobs that fill tables; all others write text reports.
-LOADS = {"visit_log_load": (visit_log_load, ["visits"]), "post_dump_load": (post_dump_load, ["posts"])}
+LOADS = {"visit_log_load": (visit_log_load, ["visits"]), "post_dump_load": (post_dump_load, ["posts"]),
+         "visit_log_by_month": (visit_log_by_month, ["visits"])}
 
 # Job name -> (function, input options).
 JOBS = {
@@ -187,6 +202,8 @@ def main(argv: list[str] | None = None) -> int:
                 p.add_argument("--" + opt, type=kind)
         if "state_dir" in params:
             p.add_argument("--state-dir", dest="state_dir")
+        if name in JOBS:
+            p.add_argument("--replace", action="store_true")
         if "single_file" in params:
             p.add_argument("--single-file", action="store_true", dest="single_file")
     suite = sub.add_parser("suite", help="Run every job, each into OUTPUT/<job>.")
@@ -204,8 +221,12 @@ def main(argv: list[str] | None = None) -> int:
             print(f"{row['job']}\t{row['lines']}\t{row['output']}")
         return 0
     fn = (JOBS | LOADS)[name][0]
+    replace = args.pop("replace", False)
     kwargs = {k: v for k, v in args.items() if v is not None}
-    fn(spark, **kwargs)
+    if replace:
+        replaced(spark, kwargs.pop("output"), lambda path: fn(spark, output=path, **kwargs))
+    else:
+        fn(spark, **kwargs)
     return 0
 
 

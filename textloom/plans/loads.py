@@ -3,6 +3,8 @@ beside each and an account of where every line went."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from textloom.plans.visits import VISIT_LINE_QUARANTINE_SQL
 from textloom.session import new_work_path
 from textloom.sources.posts import parse_posts, post_quarantine
 from textloom.sources.visits import VISIT_COLUMNS, parse_visits, visit_quarantine
+from textloom.storage import file_system
 
 VISIT_LOG_LOAD_SQL = f"""SELECT CAST(date_trunc('month', received_at) AS DATE) AS month, count(*) AS received,
   count(*) FILTER (WHERE len(string_split(line, ',')) >= 11) AS loaded, any_value(short) AS short,
@@ -57,6 +60,52 @@ def load_posts(lines: DataFrame, output: str) -> DataFrame:
     return loaded.unionByName(bad).groupBy("outcome").agg(F.count("*").alias("lines"))
 
 
+# -- the visitor log by release month ----------------------------------------
+
+MONTHLY = ("month DATE, received_at TIMESTAMP_NTZ, line STRING, visitor_last STRING, visitor_first STRING, visitor_mid STRING, "
+           "arrived_raw STRING, scheduled_raw STRING, visitee_last STRING, visitee_first STRING, arrived_at TIMESTAMP_NTZ, "
+           "made_at TIMESTAMP_NTZ, scheduled_at TIMESTAMP_NTZ")
+NO_MONTH = "__HIVE_DEFAULT_PARTITION__"  # how Spark names the folder of rows without one
+
+
+def _loads(spark: SparkSession, table: str) -> dict[str, list[str]]:
+    """The finished loads of a table by month, with the months that each holds."""
+    store, place = file_system(spark, table)
+    loads = {}
+    for load in store.listStatus(place) if store.exists(place) else ():
+        names = [x.getPath().getName() for x in store.listStatus(load.getPath())]
+        if "_SUCCESS" in names:
+            loads[load.getPath().toString()] = [x.split("=", 1)[1] for x in names if x.startswith("month=")]
+    return loads
+
+
+def add_months(lines: DataFrame, table: str) -> list[str]:
+    """Add to ``table`` the visits of every release month that it doesn't hold,
+    and return its months.  Stored months stay as they are, so lines that are
+    released for them later are not added.  Lines without release time are a
+    month of their own.
+
+    A run writes one folder with a folder per month in it, and counts once it
+    has ended: after a failure the next run adds the same months again."""
+    spark = lines.sparkSession
+    held = [month for months in _loads(spark, table).values() for month in months]
+    month = F.trunc("received_at", "month")
+    new = lines.where(~F.coalesce(month.cast("string"), F.lit(NO_MONTH)).isin(held))
+    (parse_visits(new).select(month.alias("month"), *VISIT_COLUMNS)
+     .write.partitionBy("month").parquet(f"{table.rstrip('/')}/load={uuid.uuid4().hex}"))
+    return sorted({month for months in _loads(spark, table).values() for month in months})
+
+
+def read_months(spark: SparkSession, table: str) -> DataFrame:
+    """The table that ``add_months`` fills.  A filter on ``month`` reads only the
+    folders of those months."""
+    loads = [path for path, months in _loads(spark, table).items() if months]
+    if not loads:
+        return spark.createDataFrame([], MONTHLY)
+    columns = [x.split()[0] for x in MONTHLY.split(", ")]
+    return spark.read.schema(MONTHLY).option("basePath", table).parquet(*loads).select(*columns)
+
+
 def visit_log_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole visitor log loaded into two tables, accounted for by month."""
     return load_visits(tables.lines(spark, tables_dir, "visit_lines"), new_work_path(spark, "visit-log"))

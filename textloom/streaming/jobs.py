@@ -19,6 +19,8 @@ from pyspark.sql.streaming import StreamingQuery
 from textloom.operators import posts as post_ops
 from textloom.operators import visits as visit_ops
 from textloom.operators import words
+from textloom.operators.periods import merge_periods
+from textloom.functions.labels import visitee_label, visitor_label
 from textloom.sources.posts import parse_posts
 from textloom.sources.visits import parse_visits
 from textloom.streaming.results import Merge, newest_row, read_batch, read_table, write_batch
@@ -218,6 +220,95 @@ def daily_visits_with_lateness_result(spark: SparkSession, result_dir: str, clos
     return days.select("day", "visits", "late_rows")
 
 
+# -- bursts of appointments --------------------------------------------------
+
+_BURSTS = "visitee STRING, first_at TIMESTAMP_NTZ, last_at TIMESTAMP_NTZ, appointments BIGINT, closed BOOLEAN, clock TIMESTAMP_NTZ"
+
+
+def _current_bursts(rows: DataFrame) -> DataFrame:
+    """The closed bursts of all batches and the open ones of the last."""
+    last = rows.agg(F.max("batch")).first()[0]
+    return rows.where(F.col("closed") | (F.col("batch") == last)).drop("batch")
+
+
+def run_appointment_bursts(spark: SparkSession, source_dir: str, state_dir: str, result_dir: str, gap_minutes: int = 60,
+                           max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """Runs of appointments that a host has without a gap of over ``gap_minutes``.
+
+    Rows too late for their day (see ``run_daily_visits_with_lateness``) don't
+    count.  A micro-batch joins its appointments to the bursts that are still
+    open.  Once the log's release time has passed the limit of the last day on
+    which a burst could go on, it is written as closed and never read again, so
+    what a batch carries on covers about ``CLOSE_AFTER_DAYS`` days.  Files must
+    land in the order of release; an appointment released after its burst was
+    closed begins another."""
+    rows = _classified(spark, source_dir, max_files_per_trigger)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        named = F.when(~F.col("late") & F.col("visitee_first").isNotNull(), visitee_label())
+        moments = batch.groupBy(named.alias("visitee"), F.col("scheduled_at").alias("first_at")).agg(
+            F.count("*").alias("appointments"), F.max("received_at").alias("clock")).persist()
+        previous = read_batch(spark, result_dir, before=batch_id)
+        open_ = spark.createDataFrame([], _BURSTS) if previous is None else previous.where("not closed")
+        clock = moments.select("clock").union(open_.select("clock")).agg(F.max("clock")).first()[0]
+        new = moments.where("visitee is not null").withColumn("last_at", F.col("first_at"))
+        parts = new.select("visitee", "first_at", "last_at", "appointments").union(
+            open_.where("visitee is not null").select("visitee", "first_at", "last_at", "appointments"))
+        bursts = merge_periods(parts, "visitee", "first_at", "last_at", gap_minutes, ["appointments"])
+        now = F.lit(clock).cast("timestamp_ntz")
+        final = F.date_add(F.to_date(F.col("last_at") + F.expr(f"INTERVAL '{int(gap_minutes)}' MINUTE")), CLOSE_AFTER_DAYS + 1)
+        # A row without host keeps the clock when no burst is open.
+        kept = spark.createDataFrame([(None, None, None, 0, False, clock)], _BURSTS)
+        bursts = bursts.withColumn("closed", F.coalesce(final.cast("timestamp_ntz") <= now, F.lit(False))).withColumn("clock", now)
+        write_batch(bursts.union(kept), result_dir, batch_id, _stream_id(batch), _current_bursts)
+        moments.unpersist()
+
+    return _start(rows, state_dir, "append", sink, available_now)
+
+
+def appointment_bursts_result(spark: SparkSession, result_dir: str, closed_only: bool = False) -> DataFrame:
+    """All bursts so far; with ``closed_only`` just those that can't change."""
+    bursts = read_table(spark, result_dir, _BURSTS, _current_bursts).where("visitee is not null")
+    return (bursts.where("closed") if closed_only else bursts).select("visitee", "first_at", "last_at", "appointments")
+
+
+# -- visitors who come back --------------------------------------------------
+
+def run_returning_visitors(spark: SparkSession, source_dir: str, state_dir: str, result_dir: str, pause_days: int = 180,
+                           max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """Visitors who appear in the released log again after ``pause_days`` or more
+    without a line, reported with the line that shows it.
+
+    The state is each visitor's last release time.  Files must land in the order
+    of release: a line older than a visitor's last one changes nothing."""
+    pause = pause_days * 86_400_000_000
+
+    def returned(key, batches, state):
+        import numpy as np
+        import pandas as pd
+        seen = np.empty(0, np.int64)
+        for batch in batches:
+            seen = np.union1d(seen, batch["seen"].to_numpy())
+        if state.exists:
+            last = state.get[0]
+            seen = np.concatenate([[last], seen[seen > last]])
+        state.update((int(seen[-1]),))
+        after = np.flatnonzero(np.diff(seen) >= pause)
+        yield pd.DataFrame({"visitor": [key[0]] * len(after), "last_seen": seen[after], "returned_at": seen[after + 1]})
+
+    micros = F.unix_micros(F.col("received_at").cast("timestamp"))
+    sightings = (_visits(spark, source_dir, max_files_per_trigger).where("received_at is not null")
+                 .select(visitor_label().alias("visitor"), micros.alias("seen")))
+    returns = sightings.groupBy("visitor").applyInPandasWithState(
+        returned, "visitor STRING, last_seen BIGINT, returned_at BIGINT", "last_seen BIGINT", "append", "NoTimeout")
+    times = (F.timestamp_micros(x).cast("timestamp_ntz").alias(x) for x in ("last_seen", "returned_at"))
+    return _start(returns.select("visitor", *times), state_dir, "append", _to_table(result_dir), available_now)
+
+
+def returning_visitors_result(spark: SparkSession, result_dir: str) -> DataFrame:
+    return read_table(spark, result_dir, "visitor STRING, last_seen TIMESTAMP_NTZ, returned_at TIMESTAMP_NTZ")
+
+
 # -- per-tag report ----------------------------------------------------------
 
 def run_tag_report(spark: SparkSession, source_dir: str, state_dir: str, result_dir: str,
