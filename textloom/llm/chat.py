@@ -6,8 +6,8 @@ automaton finds the cheapest way to make one legal: merge a turn into the one
 before, give it another role, or insert an empty turn.
 
 Turns are sorted over the whole table, so a very long conversation lies in
-several tasks.  Each task then gives the least cost from every state before its
-part to every state after it, which settles the states at the borders, and all
+several parts of the table.  Each part then gives the least cost from every state before it
+to every state after it, which settles the states at the borders, and all
 parts are repaired at once.
 """
 
@@ -115,14 +115,15 @@ def render(roles: list[int], texts: list[str | None], states: list[int], before:
 
 
 def _conversations(batches):
-    """A task's sorted rows, one conversation (or the part of it here) at a time."""
+    """Sorted rows, one conversation (or what one part of the table has of it) at
+    a time, under the part's number, which is the last column, and its id."""
     key, rows = None, []
     for batch in batches:
-        for row in zip(*(column.to_pylist() for column in batch.columns)):
-            if rows and row[0] != key:
+        for *row, part in zip(*(column.to_pylist() for column in batch.columns)):
+            if rows and (part, row[0]) != key:
                 yield key, rows
                 rows = []
-            key = row[0]
+            key = part, row[0]
             rows.append(row)
     if rows:
         yield key, rows
@@ -133,23 +134,21 @@ def _codes(rows: list[tuple]) -> list[int]:
 
 
 def _border_parts(batches):
-    """The crossing costs of a task's first and last conversation."""
+    """The crossing costs of a part's first and last conversation."""
     import pyarrow as pa
-    from pyspark import TaskContext
 
     ends = []
     for key, rows in _conversations(batches):
         ends[1:] = [(key, crossing(_codes(rows)).ravel().tolist())]
-    part = TaskContext.get().partitionId()
     if ends:
         yield pa.RecordBatch.from_arrays(
-            [pa.array([part] * len(ends), pa.int32()), pa.array([x[0] for x in ends], pa.int64()),
+            [pa.array([x[0][0] for x in ends], pa.int32()), pa.array([x[0][1] for x in ends], pa.int64()),
              pa.array([x[1] for x in ends], pa.list_(pa.float64()))], names=["part", "conv_id", "costs"])
 
 
 def border_states(parts: list[tuple[int, int | None, np.ndarray]]) -> dict[tuple[int, int | None], tuple[int, int | None]]:
     """The states before and after the parts of conversations that lie in
-    several tasks.  ``parts`` are (task, conversation, crossing costs) in order."""
+    several parts.  ``parts`` are (number, conversation, crossing costs) in order."""
     runs: list[list[tuple[int, int | None, np.ndarray]]] = []
     for part in sorted(parts, key=lambda x: x[0]):
         if runs and runs[-1][-1][1] == part[1]:
@@ -185,20 +184,20 @@ def formatted(turns: DataFrame, conv_id: str = "conv_id", turn: str = "turn", ro
     order = ["conv_id", "turn", "role", "text"]
     placed = (turns.select(F.col(conv_id).cast("bigint").alias("conv_id"), F.col(turn).cast("bigint").alias("turn"),
                            F.col(role).alias("role"), F.col(text).alias("text"))
-              .repartitionByRange(*order).sortWithinPartitions(*order).checkpoint())  # keeps rows in their tasks
-    # Two rows for each task at most.
-    found = placed.select("conv_id", "turn", "role").mapInArrow(_border_parts, "part int, conv_id bigint, costs array<double>")
+              .repartitionByRange(*order).sortWithinPartitions(*order)
+              .withColumn("part", F.spark_partition_id()).checkpoint())  # keeps the parts as they are
+    # Two rows for each part at most.
+    found = placed.select("conv_id", "turn", "role", "part").mapInArrow(_border_parts, "part int, conv_id bigint, costs array<double>")
     borders = border_states([(x["part"], x["conv_id"], np.array(x["costs"]).reshape(4, 4)) for x in found.collect()])
 
     def mend(batches):
         import pyarrow as pa
-        from pyspark import TaskContext
 
-        part, names = TaskContext.get().partitionId(), [x.split()[0] for x in REPAIRED.split(", ")]
+        names = [x.split()[0] for x in REPAIRED.split(", ")]
         types = [pa.int64(), pa.int64(), *[pa.string()] * 4, pa.int32(), pa.string()]
         held = []
         for key, rows in _conversations(batches):
-            before, after = borders.get((part, key), (0, None))
+            before, after = borders.get(key, (0, None))
             roles = _codes(rows)
             done = render(roles, [row[3] for row in rows], repair(roles, before, after), before, after is None)
             held += [(*row, *new) for row, new in zip(rows, done)]
