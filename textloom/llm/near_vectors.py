@@ -21,6 +21,8 @@ TILE = 8192
 # The rotation only orders the work, so a fixed number of vectors fits it.
 FITTED = 4096
 STEPS = (8, 24)
+# Vectors of a tile that are compared with the others at once, and pairs that are checked at once.
+ROWS, PAIRS = 256, 65_536
 ROUNDING = 1e-9
 
 
@@ -52,14 +54,19 @@ def close_pairs(a: np.ndarray, b: np.ndarray, axes: np.ndarray, threshold: float
     steps = [s for s in STEPS if s < ra.shape[1]] or [ra.shape[1]]
     first = steps[0]
     reach = ra[:, :first] @ rb[:, :first].T
-    i, j = np.nonzero(reach + np.outer(rest(ra, first), rest(rb, first)) >= threshold - ROUNDING)
-    product = reach[i, j]
-    for done, step in zip(steps, steps[1:]):
-        product = product + np.einsum("nd,nd->n", ra[i, done:step], rb[j, done:step])
-        open_ = product + rest(ra, step)[i] * rest(rb, step)[j] >= threshold - ROUNDING
-        i, j, product = i[open_], j[open_], product[open_]
-    linked = np.einsum("nd,nd->n", a[i], b[j]) >= threshold
-    return i[linked], j[linked]
+    rows, others = np.nonzero(reach + np.outer(rest(ra, first), rest(rb, first)) >= threshold - ROUNDING)
+    left = {step: (rest(ra, step), rest(rb, step)) for step in steps[1:]}
+    found = [(rows[:0], others[:0])]
+    for at in range(0, len(rows), PAIRS):
+        i, j = rows[at:at + PAIRS], others[at:at + PAIRS]
+        product = reach[i, j]
+        for done, step in zip(steps, steps[1:]):
+            product = product + np.einsum("nd,nd->n", ra[i, done:step], rb[j, done:step])
+            open_ = product + left[step][0][i] * left[step][1][j] >= threshold - ROUNDING
+            i, j, product = i[open_], j[open_], product[open_]
+        linked = np.einsum("nd,nd->n", a[i], b[j]) >= threshold
+        found.append((i[linked], j[linked]))
+    return tuple(np.concatenate(x) for x in zip(*found))
 
 
 def tile_links(tile, axes: np.ndarray, threshold: float):
@@ -68,13 +75,14 @@ def tile_links(tile, axes: np.ndarray, threshold: float):
     import pyarrow as pa
 
     node, copies, low = (tile.column(x).to_numpy() for x in ("node", "copies", "low"))
-    vectors = units(np.array(tile.column("vector").to_pylist(), dtype=np.float64))
+    vectors = tile.column("vector").combine_chunks()
+    vectors = units(vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1))
     rows = np.flatnonzero(low)
     others = np.flatnonzero(~low) if not low.all() else rows
     links, a, b = np.zeros(len(node), np.int64), [], []
-    for at in range(0, len(rows), 1024):
-        i, j = close_pairs(vectors[rows[at:at + 1024]], vectors[others], axes, threshold)
-        i, j = rows[at:at + 1024][i], others[j]
+    for at in range(0, len(rows), ROWS):
+        i, j = close_pairs(vectors[rows[at:at + ROWS]], vectors[others], axes, threshold)
+        i, j = rows[at:at + ROWS][i], others[j]
         if others is rows:
             i, j = i[i < j], j[i < j]
         np.add.at(links, i, copies[j])
@@ -98,7 +106,8 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.93, vec_id: str = "vec
 
     Vectors that are null, zero or hold null or non-finite components, and
     those without label or id, link with nothing.  Only vectors of one length are
-    compared.  Equal vectors are compared once for all their rows."""
+    compared.  Equal vectors are compared once for all their rows; a repeated row is
+    another vector, so it counts in ``n_links``."""
     rows = vectors.select(F.col(vec_id).cast("bigint").alias("vec_id"), F.col(label).alias("label"),
                           F.col(embedding).cast("array<double>").alias("vector"))
     valid = comparable(F.col("vector")) & F.col("label").isNotNull() & F.col("vec_id").isNotNull()
