@@ -35,6 +35,7 @@ RULES = (
     Rule("access", 1, r"AKIA[A-Z0-9]+", 0, 20),
     Rule("hex", 1, r"[0-9a-f]{24,}", 0, 24),
 )
+CHUNK = 1000  # characters
 LEDGER = "blob string, kind string, version int, spans array<struct<start:bigint,end:bigint>>"
 
 
@@ -134,15 +135,36 @@ def summary(found: DataFrame, rules: Sequence[Rule] = RULES, doc_id: str = "doc_
                         F.sha2(spans, 256).alias("base_sha256"), spans.alias("spans"))
 
 
+def _running_maximum(values: Column, number: Column) -> Column:
+    """The greatest of each of ``number`` whole numbers and those before it.
+    Each step looks back twice as far as the one before."""
+    def step(reach: Column, k: Column) -> Column:
+        back = F.array_repeat(F.lit(0).cast("bigint"), F.pow(F.lit(2), k).cast("int"))
+        return F.slice(F.zip_with(reach, F.concat(back, reach), lambda a, b: F.greatest(a, b)), F.lit(1), number)
+
+    return F.aggregate(F.sequence(F.lit(0), F.ceil(F.log2(number)).cast("int")), values, step)
+
+
+def _cut(chunks: Column, start: Column, end: Column) -> Column:
+    """The characters from ``start`` to ``end`` of a text that is cut into ``chunks``."""
+    first = F.floor(start / CHUNK).cast("int")
+    number = (F.floor((end - 1) / CHUNK) + 1 - first).cast("int")
+    return F.substring(F.array_join(F.slice(chunks, first + 1, number), ""), (start - first * CHUNK + 1).cast("int"), (end - start).cast("int"))
+
+
 def redacted(text: Column, found: Column, mask: str = "[secret]") -> Column:
     """``text`` with every finding replaced by ``mask``; overlapping findings
-    are replaced as one."""
+    are replaced as one.  The text is cut once, so time grows in proportion to it."""
+    ends, number, zero = F.transform(found, lambda f: f["end"]), F.size(found), F.lit(0).cast("bigint")
     # Each finding starts where the furthest end before it leaves off.
-    reach = F.transform(found, lambda f, i: F.coalesce(
-        F.array_max(F.transform(F.slice(found, F.lit(1), i), lambda g: g["end"])), F.lit(0).cast("bigint")))
-    parts = F.zip_with(found, reach, lambda f, past: F.when(
-        f["start"] >= past, F.concat(F.substring(text, (past + 1).cast("int"), (f["start"] - past).cast("int")),
-                                     F.lit(mask))).otherwise(F.lit("")))
-    last = F.array_max(F.transform(found, lambda f: f["end"]))
-    rest = F.substring(text, (last + 1).cast("int"), F.length(text))
-    return F.when(F.size(found) > 0, F.concat(F.array_join(parts, ""), rest)).otherwise(text)
+    reach = _running_maximum(F.slice(F.concat(F.array(zero), ends), F.lit(1), number), number)
+    chunks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{CHUNK}}}"), F.lit(0))
+
+    def masked(once: Column) -> Column:
+        parts = F.zip_with(found, once["reach"], lambda f, past: F.when(
+            f["start"] >= past, F.concat(_cut(once["chunks"], past, f["start"]), F.lit(mask))).otherwise(F.lit("")))
+        return F.concat(F.array_join(parts, ""), _cut(once["chunks"], F.array_max(ends), F.length(text).cast("bigint")))
+
+    # An array of one binds what all findings use.
+    once = F.array(F.struct(reach.alias("reach"), chunks.alias("chunks")))
+    return F.when(number > 0, F.get(F.transform(once, masked), F.lit(0))).otherwise(text)
