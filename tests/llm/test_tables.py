@@ -46,6 +46,25 @@ def test_near_vectors(spark):
     assert near_vectors.near_vectors(df.limit(0)).count() == 0
 
 
+def test_many_near_copies_are_compared_in_bounded_memory():
+    import tracemalloc
+    rng = np.random.default_rng(1)
+    base = rng.normal(size=64)
+    block = near_vectors.units(base + rng.normal(size=(4096, 64)) * 0.05)
+    tracemalloc.start()
+    i, j = near_vectors.close_pairs(block[:near_vectors.ROWS], block, np.eye(64), 0.93)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(i) == near_vectors.ROWS * 4096 and peak < 200e6
+
+
+def test_repeated_vectors_count_as_others(spark):
+    rows = [(1, [1.0, 2.0], 0)] * 3 + [(2, [-1.0, 2.0], 0)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    got = sorted((r["vec_id"], r["n_links"], r["component_id"]) for r in near_vectors.near_vectors(df).collect())
+    assert got == [(1, 2, 1)] * 3 + [(2, 0, 2)]
+
+
 def test_archive(spark, tmp_path):
     big = "<p>é</p>" * 200
     rows = [(1, "http://a\r\nWARC-Type: x", big), (2, None, big), (7, "u", big), (3, "u", "small"), (4, "u", "small"),
@@ -122,6 +141,18 @@ def test_conversations_over_several_tasks(spark):
     assert chat.formatted(df.limit(0)).count() == 0
 
 
+def test_repair_does_not_depend_on_later_tasks(spark):
+    # Made-up turns of one conversation, some repeated, over several tasks.
+    rng = np.random.default_rng(4)
+    rows = [(1, int(i) // 2, ["user", "assistant", "bot"][k], f"t{i // 3}", "x") for i, k in enumerate(rng.choice(3, 300))]
+    df = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string, rendered string").repartition(6)
+    done = chat.formatted(df)
+    expected = sorted(map(tuple, done.collect()))
+    assert len(expected) == len(rows)
+    assert sorted(map(tuple, done.coalesce(1).collect())) == expected
+    assert sorted(map(tuple, done.limit(0).union(done).union(done).collect())) == sorted(expected * 2)
+
+
 def test_pipeline(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     docs = queries.table(spark, folder, "documents")

@@ -120,6 +120,19 @@ def test_masking(spark, docs, tmp_path):
     assert masked[0]["text"] is None and masked[8]["text"] == LONG
 
 
+def test_masking_texts_with_many_findings(spark):
+    from pyspark.sql import functions as F
+    # Made-up digests between words, some of them in the value of a made-up password.
+    digest = "0123456789abcdef" * 2
+    texts = ["é\n" * 700 + f"word {digest} " * n + f"password={digest}x" * (n % 2) + " end" for n in (1, 2, 3, 5000, 5001)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    spans = F.udf(lambda t: sorted((m.start(), m.end()) for p in ("password=[0-9a-z]+", "[0-9a-f]{24,}") for m in re.finditer(p, t)),
+                  "array<struct<start:bigint,end:bigint>>")
+    found = stored(df.withColumn("found", spans("text")), "made-up-findings")
+    for i, masked in found.select("doc_id", secrets.redacted(F.col("text"), F.col("found"))).collect():
+        assert masked == re.sub("password=[0-9a-z]+|[0-9a-f]{24,}", "[secret]", texts[i])
+
+
 def test_encoding_equals_the_library(docs, tokenizer):
     got = by_id(bpe.encoded(docs, VOCABULARY))
     for i, text in enumerate(TEXTS):
@@ -253,6 +266,16 @@ def test_quality_learns_from_ratings_of_few_documents_among_many(spark):
     assert all(got[i]["kept"] == (i % 2 == 0) for i in range(200))
 
 
+def test_repeated_ids_train_once(spark, monkeypatch):
+    # Made-up texts; three ids make up all rows.
+    docs = spark.range(3000).selectExpr("id % 3 as doc_id", "concat('text ', id) as text", "'x' as grade", "0 as features")
+    ratings = spark.createDataFrame([(i, g) for i in range(3) for g in (2, 1)] * 5, "doc_id long, grade int")
+    used = []
+    monkeypatch.setattr(quality, "fit", lambda documents, grades: used.append((len(documents), grades.tolist())))
+    quality.train(docs, ratings, sample=3)
+    assert used == [(3, [1, 1, 1])]
+
+
 def test_unrated_documents_are_kept(spark, docs):
     none = spark.createDataFrame([], "doc_id long, grade int")
     model = quality.train(docs, none)

@@ -105,11 +105,12 @@ def fit(documents: list[np.ndarray], grades: np.ndarray, steps: int = 300, rate:
 def train(docs: DataFrame, ratings: DataFrame, doc_id: str = "doc_id", text: str = "text",
           sample: int = SAMPLE) -> Model | None:
     """Fit on the documents that ``ratings`` (``doc_id``, ``grade`` from 0) has
-    a grade for, or on ``sample`` of these ratings chosen by a hash of the id
-    if there are more.  None if no grade above 0 is found."""
+    a grade for, or on ``sample`` of these chosen by a hash of the id if there are
+    more.  An id counts once, with its lowest grade and first text, however often
+    it is rated or repeated.  None if no grade above 0 is found."""
     ids = docs.select(F.col(doc_id).alias("doc_id")).distinct()
-    rated = (ratings.where("doc_id is not null and grade is not null").join(ids, "doc_id", "left_semi")
-             .orderBy(F.xxhash64("doc_id"), "grade").limit(sample))
+    rated = (ratings.where("doc_id is not null and grade is not null").groupBy("doc_id").agg(F.min("grade").alias("grade"))
+             .join(ids, "doc_id", "left_semi").orderBy(F.xxhash64("doc_id")).limit(sample))
 
     def hashed(batches):
         import pyarrow as pa
@@ -119,7 +120,8 @@ def train(docs: DataFrame, ratings: DataFrame, doc_id: str = "doc_id", text: str
 
     # The ratings are at most ``sample`` rows of two numbers.
     rows = (docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).join(F.broadcast(rated), "doc_id")
-            .select(F.col("grade").cast("int"), "text").mapInArrow(hashed, "grade int, features binary").collect())
+            .groupBy("doc_id").agg(F.min("grade").cast("int").alias("grade"), F.min("text").alias("text"))
+            .select("grade", "text").mapInArrow(hashed, "grade int, features binary").collect())
     grades = np.array([row["grade"] for row in rows], np.int64)
     if not grades.any():
         return None
