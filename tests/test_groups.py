@@ -3,11 +3,12 @@
 import os
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import lines_df
 from textloom.functions.text import token_array
-from textloom.operators import title_groups
+from textloom.operators import link_groups, title_groups
 from textloom.operators.link_groups import link_traps
 from textloom.plans import links, titles
 from textloom.sources.adjacency import parse_adjacency
@@ -93,3 +94,23 @@ def test_link_traps_of_a_table(spark, data_root):
     pages = [r["node"] for r in links.graph(spark, path).pieces.selectExpr("id as node").distinct().collect()]
     edges = [tuple(r) for r in links.adjacency_edges(spark, path).collect()]
     assert found(links.link_trap_groups(spark, path)) == expected_traps(pages, edges)
+
+
+@pytest.mark.parametrize("links_per_task", [1_000_000, 40])
+def test_link_traps_over_many_tasks(spark, monkeypatch, links_per_task):
+    monkeypatch.setattr(link_groups, "PART_LINKS", links_per_task)
+    monkeypatch.setattr(link_groups, "BLOCK_BITS", 4)
+    pick = random.Random(3)
+    edges = {(a, a + 1) for a in range(1, 60)} | {(60, 30)} | {(200, b) for b in range(1, 150)}  # a ring, and a page with many links
+    edges |= {(pick.randint(61, 160), pick.randint(61, 160)) for _ in range(130)} | {(70, 200)}
+    pages = {x for edge in edges for x in edge}
+    got = found(link_traps(parse_adjacency(lines_df(spark, [f"{a}: {b}" for a, b in sorted(edges)]))))
+    assert got == expected_traps(pages, edges)
+
+
+def test_long_ring_and_long_way(spark):
+    size = 10_000
+    ring = [f"{i}: {i % size + 1}" for i in range(1, size + 1)]
+    way = [f"{size + i}: {size + i + 1}" for i in range(1, size)]
+    got = found(link_traps(parse_adjacency(lines_df(spark, ring + way))))
+    assert got == [(i, 1, size, True) if i <= size else (i, i, 1, False) for i in range(1, 2 * size + 1)]
