@@ -89,7 +89,8 @@ def _placed(rows: DataFrame) -> DataFrame:
     and their ``place`` in it.  Rows are sorted over the whole table; a group
     that spreads over tasks is counted from what each task holds of it."""
     order = ["source", "doc_id", "leaf"]
-    ranged = stored(rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    # Stored first, as sorting by ranges reads its input twice.
+    ranged = stored(stored(rows, "leaves").repartitionByRange(*order).sortWithinPartitions(*order)
                     .select("*", F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("row")),
                     "sorted-leaves")
     shares = ranged.groupBy("part", "source").agg(F.min("row").alias("first"), F.count("*").alias("n"))
