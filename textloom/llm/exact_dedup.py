@@ -1,7 +1,8 @@
 """Exact duplicates found by comparing lists of chunk identifiers.
 
 A text is cut where its own content says so (at the first sentence end past a
-minimum length), so equal passages give equal chunks wherever they stand.
+minimum length).  Each cut depends on the one before it, so equal passages give
+equal chunks from where their cuts first coincide, and equal texts throughout.
 Chunks are reduced to distinct contents once, which verifies that an
 identifier stands for one content only.  From then on a document is its
 recipe, the ordered list of its chunk identifiers: grouping and joining move
