@@ -50,7 +50,7 @@ def inputs(tmp_path):
 
 
 def run(name, inputs, out, *extra):
-    fn, needs = jobs.JOBS[name]
+    fn, needs = (jobs.JOBS | jobs.SINGLE)[name]
     args = [name] + [a for opt in needs for a in ("--" + opt.replace("_", "-"), inputs[opt])]
     return jobs.main(args + ["--output", out] + list(extra))
 
@@ -85,6 +85,16 @@ def test_link_jobs(inputs, tmp_path):
     assert ideal["3"] == pytest.approx((2 / 3 + 1 / 2 + 1) / 7)
 
 
+def test_jobs_run_by_name(inputs, tmp_path):
+    out = str(tmp_path / "out")
+    run("page_click_depth", inputs | {"league": write(tmp_path / "start.txt", ["1"])}, f"{out}/clicks")
+    assert sorted(read_folder(f"{out}/clicks")) == ["1\t0\t1", "2\t1\t1", "3\t1\t1", "9\t2\t1"]
+    run("hubs_and_authorities", inputs | {"links": write(tmp_path / "two.txt", ["1: 2"])}, f"{out}/hubs", "--k", "2")
+    assert sorted(read_folder(f"{out}/hubs")) == ["1\t0.0\t1.0", "2\t1.0\t0.0"]
+    run("visitor_companions", inputs, f"{out}/companions")
+    assert read_folder(f"{out}/companions") == []
+
+
 def test_visit_and_post_jobs(inputs, tmp_path):
     out = str(tmp_path / "out")
     run("top_visit_pairs", inputs, f"{out}/pairs")

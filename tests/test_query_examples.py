@@ -39,6 +39,18 @@ def test_occupancy(spark, folder):
                    (dt.date(2021, 3, 5), 1, 2, dt.datetime(2021, 3, 5))]
 
 
+def test_companions(spark, folder):
+    monday, tuesday = dt.datetime(2021, 3, 1, 9), dt.datetime(2021, 3, 2, 9)
+
+    def meeting(name, host, time, arrived=""):
+        return visit(name, time, arrived).rsplit(",", 2)[0] + f",{host},X"
+
+    lines = [meeting("A", "X", "3/1/2021 9:00", "3/1/2021 9:05"), meeting("B", "X", "3/1/2021 9:00"), meeting("C", "X", "3/1/2021 9:00"),
+             meeting("A", "Y", "3/2/2021 9:00"), meeting("B", "Y", "3/2/2021 9:00"), meeting("D", "Y", "3/1/2021 9:00")]
+    assert found(visits.visitor_companions(spark, folder(visit_lines=lines + lines[:2]))) == [
+        ("A  ", "B  ", 2, 2, monday, tuesday), ("A  ", "C  ", 1, 1, monday, monday), ("B  ", "C  ", 1, 1, monday, monday)]
+
+
 def test_cohorts(spark, folder):
     lines = [visit("A", "1/5/2021 9:00"), visit("A", "1/9/2021 9:00"), visit("A", "3/5/2021 9:00"), visit("B", "1/5/2021 9:00"),
              visit("B", "1/5/2022 9:00"), visit("C", "2/5/2021 9:00"), visit("D")]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from textloom.functions.labels import pair_label, visitee_label, visitor_label
 from textloom.operators.relational import top_k
 from textloom.sources.visits import MIN_FIELDS_WITH_VISITEE, with_exit_times
+from textloom.storage import stored
 
 # Arrivals this many minutes late or more are taken as a different visit.
 MAX_LATE_MINUTES = 1440
@@ -214,3 +215,17 @@ def return_cohorts(visits: DataFrame) -> DataFrame:
     later = (F.year("month") - F.year("cohort")) * 12 + F.month("month") - F.month("cohort")
     return (months.withColumn("cohort", cohort).groupBy("cohort", later.alias("months_later"))
             .agg(F.count("*").alias("visitors")))
+
+
+def companions(visits: DataFrame) -> DataFrame:
+    """``visitor_a, visitor_b, meetings, hosts, first_at, last_at`` for every two
+    visitors who come to the same meetings: how many these are, with how many
+    hosts, and when the first and the last begin.  A meeting is a host at one
+    appointment time, whoever arrives; repeated rows are one."""
+    guests = (visits.where(F.col("scheduled_at").isNotNull() & F.col("visitee_first").isNotNull())
+              .select(visitee_label().alias("visitee"), "scheduled_at", visitor_label().alias("visitor")).distinct())
+    guests = stored(guests, "guests")  # so that a join can split a large meeting
+    a, b = (guests.withColumnRenamed("visitor", f"visitor_{x}") for x in "ab")
+    return (a.join(b, ["visitee", "scheduled_at"]).where("visitor_a < visitor_b").groupBy("visitor_a", "visitor_b")
+            .agg(F.count("*").alias("meetings"), F.count_distinct("visitee").alias("hosts"),
+                 F.min("scheduled_at").alias("first_at"), F.max("scheduled_at").alias("last_at")))

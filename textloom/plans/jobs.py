@@ -20,6 +20,7 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textloom.operators import click_depth, hubs
 from textloom.operators import links as link_ops
 from textloom.operators import pagerank as pr
 from textloom.operators import posts as post_ops
@@ -124,6 +125,24 @@ def pagerank_taxed(spark: SparkSession, links: str, output: str, k: int = 15, be
     write_lines(tsv_lines(ranks, ["node", "rank"]), output)
 
 
+def hubs_and_authorities(spark: SparkSession, links: str, output: str, k: int = 15) -> None:
+    """``node TAB authority TAB hub`` of every page after ``k`` rounds."""
+    write_lines(tsv_lines(hubs.hubs_and_authorities(read_adjacency(spark, links), k), ["node", "authority", "hub"]), output)
+
+
+def page_click_depth(spark: SparkSession, links: str, league: str, output: str) -> None:
+    """``node TAB clicks TAB start_page`` for every page that links from league pages lead to."""
+    members = read_lookup(spark, league, "bigint").withColumnRenamed("value", "node")
+    reached = click_depth.click_depth(read_adjacency(spark, links), members).where("clicks is not null")
+    write_lines(tsv_lines(reached, ["node", "clicks", "start_page"]), output)
+
+
+def visitor_companions(spark: SparkSession, visits: str, output: str) -> None:
+    """Every two visitors who come to the same meetings, with the number of meetings and of hosts."""
+    pairs = visit_ops.companions(read_visits(spark, visits))
+    write_lines(tsv_lines(pairs, ["visitor_a", "visitor_b", "meetings", "hosts", "first_at", "last_at"]), output)
+
+
 def _tag_report(spark, posts, output, answer_types, single_file):
     counts = post_ops.question_answer_counts(read_posts(spark, posts), answer_types=answer_types)
     report = post_ops.tag_report(counts)
@@ -166,7 +185,7 @@ def visit_log_by_month(spark: SparkSession, visits: str, output: str) -> None:
 LOADS = {"visit_log_load": (visit_log_load, ["visits"]), "post_dump_load": (post_dump_load, ["posts"]),
          "visit_log_by_month": (visit_log_by_month, ["visits"])}
 
-# Job name -> (function, input options).
+# Job name -> (function, input options); the suite runs these.
 JOBS = {
     "title_count": (title_count, ["titles", "stop_words", "delimiters"]),
     "top_titles": (top_titles, ["titles", "stop_words", "delimiters"]),
@@ -184,6 +203,11 @@ JOBS = {
     "tag_report_type2": (tag_report_type2, ["posts"]),
 }
 
+# Reports that are only run by name.
+SINGLE = {"hubs_and_authorities": (hubs_and_authorities, ["links"]),
+          "page_click_depth": (page_click_depth, ["links", "league"]),
+          "visitor_companions": (visitor_companions, ["visits"])}
+
 _NUMERIC = {"n": int, "k": int, "beta": float, "fraction": float, "seed": int}
 
 
@@ -191,7 +215,7 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m textloom.plans.jobs", description=__doc__,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
     sub = parser.add_subparsers(dest="job", required=True)
-    for name, (fn, inputs) in (JOBS | LOADS).items():
+    for name, (fn, inputs) in (JOBS | SINGLE | LOADS).items():
         p = sub.add_parser(name, help=(fn.__doc__ or "").strip().splitlines()[0])
         for opt in inputs:
             p.add_argument("--" + opt.replace("_", "-"), required=True, dest=opt)
@@ -202,11 +226,11 @@ def main(argv: list[str] | None = None) -> int:
                 p.add_argument("--" + opt, type=kind)
         if "state_dir" in params:
             p.add_argument("--state-dir", dest="state_dir")
-        if name in JOBS:
+        if name not in LOADS:
             p.add_argument("--replace", action="store_true")
         if "single_file" in params:
             p.add_argument("--single-file", action="store_true", dest="single_file")
-    suite = sub.add_parser("suite", help="Run every job, each into OUTPUT/<job>.")
+    suite = sub.add_parser("suite", help="Run the classic reports, each into OUTPUT/<job>.")
     for opt in ["titles", "stop_words", "delimiters", "links", "league", "visits", "posts"]:
         suite.add_argument("--" + opt.replace("_", "-"), required=True, dest=opt)
     suite.add_argument("--output", required=True)
@@ -220,7 +244,7 @@ def main(argv: list[str] | None = None) -> int:
         for row in run_jobs(spark, args, root).orderBy("job").collect():
             print(f"{row['job']}\t{row['lines']}\t{row['output']}")
         return 0
-    fn = (JOBS | LOADS)[name][0]
+    fn = (JOBS | SINGLE | LOADS)[name][0]
     replace = args.pop("replace", False)
     kwargs = {k: v for k, v in args.items() if v is not None}
     if replace:

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from textloom.operators import link_groups, links
+from textloom.operators import click_depth, hubs, link_groups, links
 from textloom.plans import tables
 from textloom.sources.adjacency import Graph, parse_adjacency
 
@@ -145,3 +145,13 @@ def link_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def link_trap_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every page with its group of mutually reachable pages, and whether the group traps rank."""
     return link_groups.link_traps(graph(spark, tables_dir))
+
+
+def page_click_depth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many links lead to every page from the nearest league page, and which page that is."""
+    return click_depth.click_depth(graph(spark, tables_dir), tables.league(spark, tables_dir))
+
+
+def hubs_and_authorities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page's score as an authority and as a hub after 15 rounds."""
+    return hubs.hubs_and_authorities(graph(spark, tables_dir), k=15)

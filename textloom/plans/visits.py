@@ -122,6 +122,10 @@ m AS (SELECT DISTINCT visitor, date_trunc('month', scheduled_at) AS month FROM l
 c AS (SELECT visitor, min(month) AS cohort FROM m GROUP BY visitor)
 SELECT CAST(cohort AS DATE) AS cohort, CAST(date_diff('month', cohort, month) AS INTEGER) AS months_later,
        count(*) AS visitors FROM m JOIN c USING (visitor) GROUP BY ALL"""
+VISITOR_COMPANIONS_SQL = f"""WITH {_VISITS_CTE},
+guests AS (SELECT DISTINCT visitee, scheduled_at, visitor FROM labelled WHERE scheduled_at IS NOT NULL AND visitee_first IS NOT NULL)
+SELECT a.visitor, b.visitor, count(*) AS meetings, count(DISTINCT visitee) AS hosts, min(scheduled_at), max(scheduled_at)
+FROM guests a JOIN guests b USING (visitee, scheduled_at) WHERE a.visitor < b.visitor GROUP BY ALL"""
 VISITOR_SPAN_REPORT_LINES_SQL = f"""WITH {_VISITS_CTE}
 SELECT visitor || chr(9) || strftime(first_at, '%a %b %d %H:%M:%S') || ' UTC ' || strftime(first_at, '%Y')
        || ' ' || strftime(last_at, '%a %b %d %H:%M:%S') || ' UTC ' || strftime(last_at, '%Y') || ' ' || visits AS line
@@ -247,3 +251,8 @@ def visitor_return_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def building_occupancy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per day: the most visitors inside the building at one moment, and when."""
     return ops.building_occupancy(visits(spark, tables_dir))
+
+
+def visitor_companions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every two visitors who come to the same meetings, and how often."""
+    return ops.companions(visits(spark, tables_dir))
