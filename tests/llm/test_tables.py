@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import re
 from datetime import datetime, timezone
 from itertools import product
 
@@ -80,14 +81,34 @@ def test_archive(spark, tmp_path):
         assert tuple(got[page_id]) == (page_id, len(payload), hashlib.sha1(payload).hexdigest(),
                                        "revisit" if page_id in holder else "response", holder.get(page_id))
     assert spark.read.parquet(f"{path}/payloads").count() == 5
-    whole = [bytes(r[0]) for r in records.select(warc.record_bytes(records["header"], records["payload"])).collect()]
-    assert all(x.startswith(b"WARC/1.1\r\n") and x.endswith(b"\r\n\r\n") and x.count(b"\r\nWARC-Type: ") == 1 for x in whole)
+    warc.write_files(records, str(tmp_path / "files"))
+    whole, blocks = [], {}
+    for file in (tmp_path / "files").glob("part-*"):
+        rest = file.read_bytes()
+        while rest:
+            header, rest = rest.split(b"\r\n\r\n", 1)
+            size = int(re.search(rb"\r\nContent-Length: (\d+)$", header)[1])
+            blocks[int(re.search(rb"WARC-Record-ID: <urn:page:(-?\d+)>", header)[1])] = rest[:size]
+            assert rest[size:size + 4] == b"\r\n\r\n"
+            whole, rest = [*whole, header + b"\r\n"], rest[size + 4:]
+    assert blocks == {page_id: b"" if page_id in holder else (html or "").encode() for page_id, _, html in rows}
+    assert all(x.startswith(b"WARC/1.1\r\n") and x.count(b"\r\nWARC-Type: ") == 1 for x in whole)
     assert all(b"\r\nWARC-Date: 2024-02-03T04:05:06Z\r\n" in x for x in whole)
     assert sum(b"\r\nWARC-Profile: " in x for x in whole) == len(holder)
     warc.write_archive(pages.limit(0), str(tmp_path / "none"))
     assert warc.read_archive(spark, str(tmp_path / "none")).count() == 0
 
 
+def test_archive_of_repeated_pages_and_pages_without_id(spark, tmp_path):
+    big = "made-up page " * 100
+    rows = [(1, "u", big, "x"), (2, "u", big, "x"), (2, "u", big, "y"), (None, "u", big, "x"), (None, None, "z" * 2000, None)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, payload string")
+    warc.write_archive(pages, str(tmp_path / "archive"))
+    got = warc.record_summary(warc.read_archive(spark, str(tmp_path / "archive"))).select("page_id", "record_type", "refers_to").collect()
+    assert sorted(map(tuple, got), key=str) == [
+        (1, "revisit", 2), (2, "response", None), (2, "response", None), (None, "response", None), (None, "revisit", 2)]
+
+
 def cheapest(roles):
     """The least cost over all ways to label, merge and insert, by brute force."""
     best = {0: 0}

@@ -111,6 +111,15 @@ def test_only_unseen_blobs_and_rules_are_scanned(spark, docs, tmp_path):
     assert by_id(secrets.summary(secrets.findings(docs, ledger)))[12]["n_assign"] == 2
 
 
+@pytest.mark.parametrize("sent", [0, 100_000])
+def test_only_new_texts_are_moved(spark, docs, tmp_path, monkeypatch, sent):
+    monkeypatch.setattr(secrets, "SENT", sent)
+    ledger = secrets.update_ledger(docs, str(tmp_path / "ledger"))
+    assert secrets.unseen(docs, ledger, secrets.RULES).isEmpty()
+    more = docs.select("text").union(spark.createDataFrame([("new",), ("new",)], "text string"))
+    assert [(r["text"], r["done"]) for r in secrets.unseen(more, ledger, secrets.RULES).collect()] == [("new", [])]
+
+
 def test_masking(spark, docs, tmp_path):
     from pyspark.sql import functions as F
     found = secrets.findings(docs, secrets.update_ledger(docs, str(tmp_path / "ledger")))
@@ -239,6 +248,55 @@ def test_near_duplicates(docs):
     assert got[10]["component_id"] == 8
 
 
+def expected_fingerprint(text, shingle):
+    from xxhash import xxh64_intdigest
+    words = [w for w in re.split(r"[\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or "")) if w]
+    if not words:
+        return "0" * 16
+    hashes = [xxh64_intdigest(" ".join(words[i:i + shingle]).encode(), 42) for i in range(max(1, len(words) - shingle + 1))]
+    return f"{sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes)):016x}"
+
+
+def test_near_duplicates_against_all_pairs(spark):
+    rng = np.random.default_rng(6)
+    # Made-up texts: copies with a few other words, and one of more shingles than are counted at once.
+    base = [[f"W{x}" for x in rng.integers(0, 500, 300)] for _ in range(8)]
+    texts = [" ".join([*words[:at], "other", *words[at + 1:]]) for words in base for at in (5, 150, 298)]
+    texts += [" ".join(f"w{x}" for x in rng.integers(0, 5000, 70_000)), None, "", "few words", texts[0]]
+    df = spark.createDataFrame([(2 * i, t, 0) for i, t in enumerate(texts)], "doc_id long, text string, fingerprint int")
+    got = by_id(simhash.near_duplicates(df))
+    prints = [expected_fingerprint(t, 4) for t in texts]
+    assert [got[2 * i]["fingerprint"] for i in range(len(texts))] == prints
+    group = list(range(len(texts)))
+    for _ in texts:  # the smallest row that links lead to
+        group = [min(group[j] for j, y in enumerate(prints) if (int(x, 16) ^ int(y, 16)).bit_count() <= 4) for x in prints]
+    assert [got[2 * i]["component_id"] for i in range(len(texts))] == [2 * g for g in group]
+    assert 8 < len(set(group)) < len(texts) - 2
+
+
+def test_very_long_texts(spark, tokenizer):
+    # Made-up texts beyond the length that is encoded at once, with and without spaces.
+    texts = ["It's a long, long way. " * 60_000, "no-spaces" * 130_000]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(2)
+    got = by_id(bpe.encoded(df, VOCABULARY))
+    ids = [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    assert [got[i]["ids_sha256"] for i in (0, 1)] == [hashlib.sha256(raw(x)).hexdigest() for x in ids]
+    assert check_packing(packing.packed(df, VOCABULARY), texts, tokenizer, 2048) == 0
+    lengths = token_counts.context_limits(token_counts.length_histogram(df, VOCABULARY)).collect()
+    assert sorted(r["context_limit"] for r in lengths) == sorted(map(len, ids))
+
+
+def test_quality_of_odd_rows(spark):
+    # Made-up texts; an id on two texts, clashing names and a very long text.
+    rows = [(i, f"word{i % 7} " + ("awful" if i % 2 else "fine"), 9, 9.0) for i in range(100)]
+    rows += [(1, "word1 fine", 9, 9.0), (200, "fine word3 " * 100_000, 9, 9.0), (None, "word1 awful", 9, 9.0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, grade int, expected_grade double")
+    ratings = spark.createDataFrame([(i, 2 - i % 2 * 2) for i in range(2, 100)], "doc_id long, grade int")
+    got = quality.scored(docs, quality.train(docs, ratings)).collect()
+    assert sorted((r["doc_id"] if r["doc_id"] is not None else -1, r["kept"]) for r in got) == sorted(
+        (i if i is not None else -1, "fine" in text) for i, text, _, _ in rows)
+
+
 def test_quality_learns_grades(spark):
     rng = np.random.default_rng(0)
     words = [f"word{i}" for i in range(300)]

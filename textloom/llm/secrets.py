@@ -36,6 +36,8 @@ RULES = (
     Rule("hex", 1, r"[0-9a-f]{24,}", 0, 24),
 )
 CHUNK = 1000  # characters
+# Addresses of new blobs that are sent to all tasks; with more of them, texts are shuffled.
+SENT = 100_000
 LEDGER = "blob string, kind string, version int, spans array<struct<start:bigint,end:bigint>>"
 
 
@@ -88,18 +90,30 @@ def scan(blobs: DataFrame, rules: Sequence[Rule], done: Column | None = None) ->
             .groupBy("blob", "kind", "version").agg(F.sort_array(F.collect_list(hit)).alias("spans")))
 
 
+def unseen(versions: DataFrame, ledger: DataFrame, rules: Sequence[Rule], text: str = "text") -> DataFrame:
+    """``blob, done, text`` of the texts that ``ledger`` lacks a scan of by any of
+    ``rules``, once each; ``done`` lists the scans it has.  Only addresses are
+    compared with the ledger, and only the texts found new are moved."""
+    blob = blob_id(F.col(text)).alias("blob")
+    current = F.array(*(F.lit(f"{r.kind}:{r.version}") for r in rules))
+    known = ledger.groupBy("blob").agg(F.collect_set(F.concat_ws(":", "kind", "version")).alias("done"))
+    new = stored(versions.select(blob).distinct().join(known, "blob", "left")
+                 .select("blob", F.coalesce("done", F.array().cast("array<string>")).alias("done"))
+                 .where(F.size(F.array_except(current, F.col("done"))) > 0), "new-blobs")
+    texts = versions.select(blob, F.coalesce(text, F.lit("")).alias("text"))
+    return texts.join(F.broadcast(new) if new.count() <= SENT else new, "blob").dropDuplicates(["blob"])
+
+
 def update_ledger(versions: DataFrame, path: str, rules: Sequence[Rule] = RULES, text: str = "text") -> DataFrame:
     """Scan what the ledger at ``path`` has not seen of ``versions``, append
     it and return the whole ledger.  An empty table adds nothing."""
     spark = versions.sparkSession
-    blobs = versions.select(blob_id(F.col(text)).alias("blob"),
-                            F.coalesce(text, F.lit("")).alias("text")).dropDuplicates(["blob"])
     ledger = read_ledger(spark, path)
     if ledger is None:
-        new = scan(blobs, rules)
+        new = scan(versions.select(blob_id(F.col(text)).alias("blob"),
+                                   F.coalesce(text, F.lit("")).alias("text")).dropDuplicates(["blob"]), rules)
     else:
-        done = ledger.groupBy("blob").agg(F.collect_set(F.concat_ws(":", "kind", "version")).alias("done"))
-        new = scan(blobs.join(done, "blob", "left"), rules, F.coalesce("done", F.array().cast("array<string>")))
+        new = scan(unseen(versions, ledger, rules, text), rules, F.col("done"))
     new.write.mode("append").parquet(path)
     return spark.read.schema(LEDGER).parquet(path)
 

@@ -37,7 +37,7 @@ def write_archive(pages: DataFrame, path: str, page_id: str = "page_id", url: st
 
     The payload is the page in UTF-8, a null page an empty one.  Of the pages
     with one payload of at least ``least_revisit`` bytes, that with the largest id is
-    a response and the others revisit it; all smaller ones are responses.  Rows
+    a response and the others revisit it, with an empty block; all smaller ones are responses.  Rows
     that repeat the largest id are all responses.  A page without id is a
     response only if no page of its payload has one.  A null address is left
     out of the header.  ``captured`` dates all records; the default is now."""
@@ -65,7 +65,7 @@ def write_archive(pages: DataFrame, path: str, page_id: str = "page_id", url: st
         _line("WARC-Profile", F.when(revisit, SAME_PAYLOAD)),
         _line("WARC-Refers-To", F.when(revisit, F.concat(F.lit("<urn:page:"), F.col("holder"), F.lit(">")))),
         _line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("sha1"))),
-        _line("Content-Length", F.col("size")), F.lit("\r\n"))
+        _line("Content-Length", F.when(revisit, 0).otherwise(F.col("size"))), F.lit("\r\n"))
     (records.join(holders, "address", "left").select(header.alias("header"), "address")
      .write.parquet(f"{path}/headers"))
 
@@ -78,9 +78,14 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     return headers.join(payloads, "address").select("header", "payload")
 
 
-def record_bytes(header: Column, payload: Column) -> Column:
-    """A record as it stands in a WARC file."""
-    return F.concat(header.cast("binary"), payload, F.lit("\r\n\r\n").cast("binary"))
+def write_files(records: DataFrame, path: str, compression: str = "none") -> None:
+    """Write ``records`` (see ``read_archive``) as WARC files into the new folder
+    ``path``, one per task.  Revisits have no block, since their payload stands
+    in the record that they refer to."""
+    block = F.when(_field(F.col("header"), "WARC-Type") == "revisit", "").otherwise(F.col("payload").cast("string"))
+    # A record ends in two line breaks, which the text format puts after each row.
+    (records.select(F.concat("header", block)).write.option("lineSep", "\r\n\r\n")
+     .option("compression", compression).text(path))
 
 
 def record_summary(records: DataFrame) -> DataFrame:
