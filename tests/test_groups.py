@@ -63,6 +63,12 @@ def test_alike_titles_of_a_table(spark, data_root):
     assert found(titles.duplicate_title_groups(spark, path)) == expected_groups(sets, copies)
 
 
+def test_links_grow_with_the_number_of_alike_titles(spark):
+    words = [[f"w{i}" for i in range(6)] + [f"x{k}"] for k in range(300)]
+    sets = spark.createDataFrame(list(enumerate(words)), "node bigint, words array<string>")
+    assert found(title_groups.alike_sets(sets).distinct()) == [(i, 0) for i in range(1, 300)]
+
+
 def test_no_titles(spark):
     stops = spark.createDataFrame([], "value string")
     assert found(title_groups.duplicate_titles(lines_df(spark, []), " ", stops)) == []

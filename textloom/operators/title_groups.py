@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from itertools import combinations
+from math import comb
+
+import numpy as np
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from textloom.functions.text import token_array
@@ -11,26 +15,107 @@ from textloom.operators.words import remove_stop_words
 from textloom.storage import stored
 
 
-def alike_sets(sets: DataFrame, shared: int = 3, of: int = 4) -> DataFrame:
-    """The nodes ``a`` and ``b`` of all pairs of different word sets (``node``,
-    ``words``) that share at least ``shared`` / ``of`` of all their words.
+# Sets of up to this many words are matched by what is left of them without a quarter of their words.
+SHORT = 15
+
+
+def _word_hashes(batch):
+    """The nodes of a batch, where the words of each begin, their number, and
+    two independent hashes of every word."""
+    lists = [batch.column(x) for x in ("h", "g")]
+    ends = lists[0].offsets.to_numpy()
+    return (batch.column("node").to_numpy(zero_copy_only=False), ends[:-1] - ends[0], np.diff(ends),
+            np.stack([x.flatten().to_numpy() for x in lists]))
+
+
+def _remainders(batches):
+    """Every set as it is and without each choice of up to a quarter of its words."""
+    import pyarrow as pa
+
+    for batch in batches:
+        node, start, size, hashes = _word_hashes(batch)
+        for n in np.unique(size).tolist():
+            rows = np.flatnonzero(size == n)
+            words = hashes[:, start[rows][:, None] + np.arange(n)]
+            whole = np.bitwise_xor.reduce(words, axis=2)
+            for without in range(n // 4 + 1):
+                choices = np.array(list(combinations(range(n), without)), np.int64).reshape(comb(n, without), without)
+                step = max(1, 200_000 // len(rows))
+                for i in range(0, len(choices), step):
+                    gone = choices[i:i + step]
+                    h, g = (whole[:, :, None] ^ np.bitwise_xor.reduce(words[:, :, gone], axis=3)).reshape(2, -1)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.repeat(node[rows], len(gone))), pa.array(np.full(len(h), n, np.int32)),
+                         pa.array(np.full(len(h), n - without, np.int32)), pa.array(h), pa.array(g)],
+                        names=["node", "size", "kept", "h", "g"])
+
+
+def _part_numbers(size: int) -> list[int]:
+    """Into how many parts a set is cut to be compared with longer and shorter
+    ones.  Alike sets of a and b words differ in at most (a + b) / 7 words, which
+    is less than two for each part."""
+    others = range(-(-3 * size // 4), 4 * size // 3 + 1)
+    needed = {(size + other) // 14 + 1 for other in others if max(size, other) > SHORT}
+    return sorted({n + -n % max(1, n // 8) for n in needed})  # rounded up, so that there are few
+
+
+def _parts(batches):
+    """The parts of every set, whole and without each one of their words."""
+    import pyarrow as pa
+
+    names = ["node", "size", "parts", "part", "g", "whole"]
+    for batch in batches:
+        node, start, size, hashes = _word_hashes(batch)
+        found, rows = [], 0
+        for k, n in enumerate(size.tolist()):
+            h, g = hashes[:, start[k]:start[k] + n]
+            for parts in _part_numbers(n):
+                part = h % parts
+                whole = np.zeros(parts, np.int64)
+                np.bitwise_xor.at(whole, part, g)
+                every = np.full((3, parts + n), [[node[k]], [n], [parts]])
+                found.append((*every, np.concatenate([np.arange(parts), part]), np.concatenate([whole, whole[part] ^ g]),
+                              np.arange(parts + n) < parts))
+                rows += parts + n
+            if found and (rows > 200_000 or k == len(size) - 1):
+                columns = [np.concatenate(x) for x in zip(*found)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(x.astype(np.int32) if name in ("size", "parts", "part") else x) for name, x in zip(names, columns)], names=names)
+                found, rows = [], 0
+
+
+def alike_sets(sets: DataFrame) -> DataFrame:
+    """Links (``a``, ``b``) between different word sets (``node``, ``words``)
+    that share at least three quarters of all their words.  Not every such pair
+    is linked, but a chain of links connects the two.
 
-    ``words`` lists a set's rarest words first, in one order for all sets.  Two
-    alike sets then share one of the first words of each, as many as may be
-    missing plus one, and their sizes are less than a factor of ``of`` /
-    ``shared`` apart, which puts them in the same or neighbouring size classes.
-    Only sets that agree in such a word and class are compared."""
+    Two sets of a and b words are alike if they share k words with 3 (a + b) <=
+    7 k.  Of all sets that hold the same k words, each that is alike to any other
+    is so to the smallest, and one link to that is enough.  The links thus grow
+    with the number of sets, however many of them share a word.  Long sets have
+    too many choices of k words.  They are cut into so many parts that alike ones
+    agree in a part but for one word, and those that do are compared."""
+    hashes = (F.transform("words", lambda w: F.xxhash64(w)).alias("h"), F.transform("words", lambda w: F.xxhash64(F.lit(1), w)).alias("g"))
     size = F.size("words")
-    first = F.slice("words", F.lit(1), size - F.ceil(size * shared / of).cast("int") + 1)
-    size_class = F.floor(F.log(size * 1.0) / F.log(F.lit(of / shared)) + 1e-9)
-    keyed = sets.select("node", "words", size_class.alias("class"), F.explode(first).alias("word"))
-    small = keyed.select("word", F.explode(F.array("class", F.col("class") + 1)).alias("class"),
-                         F.col("node").alias("a"), F.col("words").alias("left"))
-    large = keyed.select("word", "class", F.col("node").alias("b"), F.col("words").alias("right"))
-    common = F.size(F.array_intersect("left", "right"))
-    either = F.size("left") + F.size("right") - common
-    ordered = (F.size("left") < F.size("right")) | ((F.size("left") == F.size("right")) & (F.col("a") < F.col("b")))
-    return small.join(large, ["word", "class"]).where(ordered & (common * of >= either * shared)).select("a", "b")
+    # Sets of one or two words are alike to none.
+    short = (sets.where((size > 2) & (size <= SHORT)).select("node", *hashes)
+             .mapInArrow(_remainders, "node bigint, size int, kept int, h bigint, g bigint"))
+    smallest = F.first(F.struct("node", "size")).over(Window.partitionBy("kept", "h", "g").orderBy("size", "node"))
+    linked = (short.withColumn("least", smallest)
+              .where((F.col("node") != F.col("least.node")) & ((F.col("size") + F.col("least.size")) * 3 <= F.col("kept") * 7))
+              .select(F.col("node").alias("a"), F.col("least.node").alias("b")))
+    long = sets.where(size * 4 > SHORT * 3)
+    parts = stored(long.select("node", *hashes).mapInArrow(
+        _parts, "node bigint, size int, parts int, part int, g bigint, whole boolean"), "set-parts")
+    left = parts.where("whole").select("parts", "part", "g", F.col("node").alias("a"), F.col("size").alias("size_a"))
+    right = parts.select("parts", "part", "g", F.col("node").alias("b"), F.col("size").alias("size_b"))
+    sizes = (F.greatest("size_a", "size_b") > SHORT) & (F.least("size_a", "size_b") * 4 >= F.greatest("size_a", "size_b") * 3)
+    pairs = (left.join(right, ["parts", "part", "g"]).where((F.col("a") != F.col("b")) & sizes)
+             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    a, b = (long.select(F.col("node").alias(x), F.col("words").alias(f"words_{x}")) for x in "ab")
+    common = F.size(F.array_intersect("words_a", "words_b"))
+    either = F.size("words_a") + F.size("words_b") - common
+    return linked.unionByName(pairs.join(a, "a").join(b, "b").where(common * 4 >= either * 3).select("a", "b"))
 
 
 def duplicate_titles(lines: DataFrame, delimiters: str, stop_words: DataFrame) -> DataFrame:
@@ -44,10 +129,7 @@ def duplicate_titles(lines: DataFrame, delimiters: str, stop_words: DataFrame) -
     titles = stored(lines.where("line is not null").groupBy("line").agg(F.count(F.lit(1)).alias("copies"))
                     .withColumn("id", F.monotonically_increasing_id()), "distinct-titles")
     tokens = titles.select("id", F.explode(F.array_distinct(token_array(F.col("line"), delimiters))).alias("word"))
-    tokens = stored(remove_stop_words(tokens, stop_words).select("id", "word"), "title-words")
-    rarity = tokens.groupBy("word").agg(F.count(F.lit(1)).alias("titles"))
-    ranked = F.array_sort(F.collect_list(F.struct("titles", "word")))
-    title_sets = stored(tokens.join(rarity, "word").groupBy("id").agg(F.transform(ranked, lambda x: x["word"]).alias("words")),
+    title_sets = stored(remove_stop_words(tokens, stop_words).groupBy("id").agg(F.array_sort(F.collect_list("word")).alias("words")),
                         "title-sets")
     sets = stored(title_sets.groupBy("words").agg(F.min("id").alias("node")), "distinct-sets")
     grouped = stored(sets.join(components(alike_sets(sets)), "node", "left")
