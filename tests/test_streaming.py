@@ -175,3 +175,16 @@ def test_visitor_span_from_text_files_in_any_order(spark, tmp_path):
         jobs.run_visitor_span(spark, str(landing), str(tmp_path / "state"), str(tmp_path / "result"))
     got = [tuple(r) for r in jobs.visitor_span_result(spark, str(tmp_path / "result")).collect()]
     assert got == [("A B ", dt.datetime(2020, 1, 1, 8), dt.datetime(2021, 3, 1, 8), 2)]
+
+
+def test_returns_within_and_across_batches(spark, tmp_path):
+    start = dt.datetime(2021, 1, 1)
+    days = {"a": [0, 0, 200], "b": [100, 380], "c": [559, 560, 900]}
+    for name, seen in days.items():
+        land(spark, str(tmp_path), name, [(start + dt.timedelta(days=d), visit("", "1/5/2021 9:00", "P")) for d in seen],
+             "received_at timestamp_ntz, line string")
+        jobs.run_returning_visitors(spark, f"{tmp_path}/landing", f"{tmp_path}/state", f"{tmp_path}/result")
+    got = sorted(((r["last_seen"] - start).days, (r["returned_at"] - start).days)
+                 for r in jobs.returning_visitors_result(spark, f"{tmp_path}/result").collect())
+    assert got == [(0, 200), (200, 380), (560, 900)]
+    assert not (tmp_path / "state" / "state").exists()  # no Python call for each visitor's state

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -274,39 +274,45 @@ def appointment_bursts_result(spark: SparkSession, result_dir: str, closed_only:
 
 # -- visitors who come back --------------------------------------------------
 
+_RETURNS = "visitor STRING, last_seen TIMESTAMP_NTZ, returned_at TIMESTAMP_NTZ"
+
+
+def _latest_sightings(rows: DataFrame) -> DataFrame:
+    """The returns, and the last of each visitor's latest sightings (no ``returned_at``)."""
+    latest = rows.where("returned_at is null").groupBy("visitor").agg(F.max("last_seen").alias("last_seen"))
+    return (latest.withColumn("returned_at", F.lit(None).cast("timestamp_ntz"))
+            .unionByName(rows.where("returned_at is not null").select("visitor", "last_seen", "returned_at")))
+
+
 def run_returning_visitors(spark: SparkSession, source_dir: str, state_dir: str, result_dir: str, pause_days: int = 180,
                            max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Visitors who appear in the released log again after ``pause_days`` or more
     without a line, reported with the line that shows it.
 
-    The state is each visitor's last release time.  Files must land in the order
-    of release: a line older than a visitor's last one changes nothing."""
-    pause = pause_days * 86_400_000_000
-
-    def returned(key, batches, state):
-        import numpy as np
-        import pandas as pd
-        seen = np.empty(0, np.int64)
-        for batch in batches:
-            seen = np.union1d(seen, batch["seen"].to_numpy())
-        if state.exists:
-            last = state.get[0]
-            seen = np.concatenate([[last], seen[seen > last]])
-        state.update((int(seen[-1]),))
-        after = np.flatnonzero(np.diff(seen) >= pause)
-        yield pd.DataFrame({"visitor": [key[0]] * len(after), "last_seen": seen[after], "returned_at": seen[after + 1]})
-
-    micros = F.unix_micros(F.col("received_at").cast("timestamp"))
+    The result table also keeps each visitor's last release time, which a
+    micro-batch joins to its own lines.  Files must land in the order of release:
+    a line older than a visitor's last one changes nothing."""
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        known = (read_table(spark, result_dir, _RETURNS, _latest_sightings, before=batch_id).where("returned_at is null")
+                 .select("visitor", F.col("last_seen").alias("known")))
+        seen = batch.distinct().join(known, "visitor", "left").where("known is null or seen > known")
+        order = Window.partitionBy("visitor").orderBy("seen")
+        last = F.coalesce(F.lag("seen").over(order), "known")
+        moments = seen.select("visitor", "seen", last.alias("last"), F.lead("seen").over(order).alias("next"))
+        back = F.col("seen") >= F.col("last") + F.expr(f"INTERVAL '{int(pause_days)}' DAY")
+        never = F.lit(None).cast("timestamp_ntz")
+        found = F.array(F.when(back, F.struct(F.col("last").alias("last_seen"), F.col("seen").alias("returned_at"))),
+                        F.when(F.col("next").isNull(), F.struct(F.col("seen").alias("last_seen"), never.alias("returned_at"))))
+        write_batch(moments.select("visitor", F.explode(F.array_compact(found)).alias("row")).select("visitor", "row.*"),
+                    result_dir, batch_id, _stream_id(batch), _latest_sightings)
+
     sightings = (_visits(spark, source_dir, max_files_per_trigger).where("received_at is not null")
-                 .select(visitor_label().alias("visitor"), micros.alias("seen")))
-    returns = sightings.groupBy("visitor").applyInPandasWithState(
-        returned, "visitor STRING, last_seen BIGINT, returned_at BIGINT", "last_seen BIGINT", "append", "NoTimeout")
-    times = (F.timestamp_micros(x).cast("timestamp_ntz").alias(x) for x in ("last_seen", "returned_at"))
-    return _start(returns.select("visitor", *times), state_dir, "append", _to_table(result_dir), available_now)
+                 .select(visitor_label().alias("visitor"), F.col("received_at").alias("seen")))
+    return _start(sightings, state_dir, "append", sink, available_now)
 
 
 def returning_visitors_result(spark: SparkSession, result_dir: str) -> DataFrame:
-    return read_table(spark, result_dir, "visitor STRING, last_seen TIMESTAMP_NTZ, returned_at TIMESTAMP_NTZ")
+    return read_table(spark, result_dir, _RETURNS).where("returned_at is not null")
 
 
 # -- per-tag report ----------------------------------------------------------

@@ -76,10 +76,10 @@ def write_batch(changed: DataFrame, table_dir: str, batch_id: int, stream: str,
         whole.write.parquet(f"{folder}/batch={batch_id}/copy=full-{uuid.uuid4().hex}")
 
 
-def _rows(spark: SparkSession, folder: str, whole_table: bool) -> DataFrame | None:
-    """The rows of all batches, or of the last full copy and the batches since."""
+def _rows(spark: SparkSession, folder: str, whole_table: bool, before: int | None = None) -> DataFrame | None:
+    """The rows of all batches (``before`` a number), or of the last full copy and the batches since."""
     batches, paths = _children(spark, folder, "batch"), []
-    for number in sorted(batches, key=int, reverse=True):
+    for number in sorted((n for n in batches if before is None or int(n) < before), key=int, reverse=True):
         copies = _complete(spark, batches[number])
         if whole_table and "full" in copies:
             paths.append(copies["full"])
@@ -89,12 +89,13 @@ def _rows(spark: SparkSession, folder: str, whole_table: bool) -> DataFrame | No
     return spark.read.option("basePath", folder).parquet(*paths).drop("copy") if paths else None
 
 
-def read_table(spark: SparkSession, table_dir: str, schema: str, merge: Merge | None = None) -> DataFrame:
-    """The current table: all batches brought together by ``merge``, or every
-    row of theirs without it.  ``schema`` (DDL) gives the columns when no batch
-    has been written."""
+def read_table(spark: SparkSession, table_dir: str, schema: str, merge: Merge | None = None,
+               before: int | None = None) -> DataFrame:
+    """The current table, or that ``before`` a batch: all batches brought
+    together by ``merge``, or every row of theirs without it.  ``schema`` (DDL)
+    gives the columns when no batch has been written."""
     _, folder = _stream_folder(spark, table_dir)
-    rows = _rows(spark, folder, whole_table=merge is not None) if folder else None
+    rows = _rows(spark, folder, whole_table=merge is not None, before=before) if folder else None
     if rows is None:
         return spark.createDataFrame([], schema)
     return merge(rows) if merge else rows.drop("batch")
