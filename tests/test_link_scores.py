@@ -2,13 +2,16 @@
 
 import os
 import random
+import tracemalloc
 from collections import defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.conftest import lines_df
 from textloom.operators import link_groups
-from textloom.operators.click_depth import click_depth
+from textloom.operators.click_depth import _one_click_more, click_depth
 from textloom.operators.hubs import hubs_and_authorities
 from textloom.plans import links, tables
 from textloom.sources.adjacency import parse_adjacency
@@ -104,3 +107,15 @@ def test_scores_of_a_table(spark, data_root):
     pages = {r["node"] for r in links.graph(spark, path).pieces.selectExpr("id as node").distinct().collect()}
     edges = [tuple(r) for r in links.adjacency_edges(spark, path).collect()]
     assert found(links.hubs_and_authorities(spark, path)) == expected_scores(pages, edges, 15)
+
+
+def test_clicks_of_a_task_take_few_bytes_a_link():
+    pick, pages, count = np.random.default_rng(1), 30_000, 100_000
+    links = pa.table({"src": pick.integers(0, pages, count), "dst": pick.integers(0, 5 * pages, count)})
+    start = np.arange(0, pages, 2)
+    value = pa.StructArray.from_arrays([pa.array(np.zeros(len(start), np.int32)), pa.array(start)], names=["clicks", "start_page"])
+    tracemalloc.start()
+    _one_click_more(links, pa.table({"node": start, "value": value}))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100 * count
