@@ -120,3 +120,23 @@ def test_long_ring_and_long_way(spark):
     way = [f"{size + i}: {size + i + 1}" for i in range(1, size)]
     got = found(link_traps(parse_adjacency(lines_df(spark, ring + way))))
     assert got == [(i, 1, size, True) if i <= size else (i, i, 1, False) for i in range(1, 2 * size + 1)]
+
+
+def test_links_are_dealt_once_for_all_rounds(spark, monkeypatch):
+    monkeypatch.setattr(link_groups, "PART_LINKS", 10)
+    monkeypatch.setattr(link_groups, "BLOCK_BITS", 2)
+    read, place = spark.sparkContext.accumulator(0), link_groups.place
+
+    def counted(node):
+        read.add(1)
+        return node
+
+    def placed(edges):
+        found = place(edges)
+        return found._replace(links=found.links.withColumn("src", F.udf(counted, "bigint").asNondeterministic()("src")))
+
+    monkeypatch.setattr(link_groups, "place", placed)
+    edges = spark.createDataFrame([(a, a + 1) for a in range(40)], "src bigint, dst bigint")
+    values = spark.createDataFrame([(a, a) for a in range(41)], "node bigint, value bigint")
+    assert found(link_groups.least_leading_here(values, edges)) == [(a, 0) for a in range(41)]
+    assert read.value == 40
