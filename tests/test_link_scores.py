@@ -3,16 +3,18 @@
 import os
 import random
 import tracemalloc
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import lines_df
 from textloom.operators import link_groups
 from textloom.operators.click_depth import _one_click_more, click_depth
 from textloom.operators.hubs import hubs_and_authorities
+from textloom.operators.link_blocks import SOURCES, TARGETS, LinkBlocks
 from textloom.plans import links, tables
 from textloom.sources.adjacency import parse_adjacency
 
@@ -119,3 +121,34 @@ def test_clicks_of_a_task_take_few_bytes_a_link():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert peak < 100 * count
+
+
+def test_sums_over_blocks_and_parts(spark):
+    pick = random.Random(5)
+    edges = [(1, b) for b in range(2, 400)] + [(pick.randint(1, 90), pick.randint(1, 90)) for _ in range(300)]
+    blocks = LinkBlocks(parse_adjacency(lines_df(spark, [f"{a}: {b}" for a, b in edges] + ["500:"])), links=60)
+    assert blocks.blocks > 4 and max(blocks.parts) > 1  # page 1 has more links than a part takes
+    start = blocks.step(lambda sums, leaving, _: leaving + 1.0)
+    along = blocks.step(lambda sums, leaving, _: sums, start, go=TARGETS)
+    against = blocks.step(lambda sums, leaving, _: sums, along, come=SOURCES)
+    leaving = Counter(a for a, _ in edges)
+    expected = {page: [leaving[page] + 1, 0, 0] for page in {500, *(x for edge in edges for x in edge)}}
+    for a, b in edges:
+        expected[b][1] += leaving[a] + 1
+    for a, b in edges:
+        expected[a][2] += expected[b][1]
+    assert {r[0]: list(r[1:]) for r in blocks.by_page(a=start, b=along, c=against).collect()} == expected
+    blocks.release()
+
+
+def test_a_round_moves_few_bytes_a_link(spark):
+    pick = np.random.default_rng(2)
+    count = 60_000
+    lines = [f"{a}: {b}" for a, b in zip(pick.integers(0, 20_000, count), pick.integers(0, 20_000, count))]
+    blocks = LinkBlocks(parse_adjacency(lines_df(spark, lines)), links=8_000)
+    ranks = blocks.step(lambda sums, leaving, _: sums + 1.0, share=True, single=True)
+    sent = ranks.where("part >= 0").select("block", "part", "v")
+    assert sent.schema["v"].dataType.simpleString() == "array<float>"
+    assert sent.agg(F.sum(F.size("v"))).first()[0] <= 20_000  # a value a page, however many links it has
+    assert blocks.cells.agg(F.sum(F.size("counts"))).first()[0] <= count  # and at most one a link from there
+    blocks.release()
