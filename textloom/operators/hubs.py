@@ -2,48 +2,20 @@
 link lists point to.
 
 A round sums hub scores along the links, and the authority scores that this
-gives back against them.  Links are kept twice, partitioned by either end, so a
-round moves only scores and partial sums.
+gives back against them (see ``link_blocks``).
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textloom.operators.pagerank import named_pages, page_set
+from textloom.operators.link_blocks import SOURCES, TARGETS, LinkBlocks
 from textloom.sources.adjacency import Graph
-from textloom.storage import stored
 
 
-class _Side:
-    """``pairs`` partitioned by their end ``near``.  The pairs of an end that has
-    more than a fair share of them, of which there are at most twice as many as
-    partitions, are dealt over all partitions."""
-
-    def __init__(self, pairs: DataFrame, near: str, far: str):
-        self.far = far
-        self.parts = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        share = pairs.count() / (2 * self.parts)
-        self.heavy = [r[0] for r in pairs.groupBy(near).count().where(F.col("count") > share).select(near).collect()]
-        part = F.when(F.col(near).isin(self.heavy), F.pmod(F.xxhash64(far), F.lit(self.parts))).otherwise(0)
-        self.pairs = (pairs.select(F.col(near).alias("node"), part.cast("int").alias("part"), far, "m")
-                      .repartition(self.parts, "node", "part").persist(StorageLevel.MEMORY_AND_DISK))
-
-    def sums(self, scores: DataFrame) -> DataFrame:
-        """``node, score``: for every far end the sum of the ``scores`` at the near ends of its links."""
-        parts = F.when(F.col("node").isin(self.heavy), F.sequence(F.lit(0), F.lit(self.parts - 1))).otherwise(F.array(F.lit(0)))
-        spread = scores.select("node", F.explode(parts).alias("part"), "score")
-        return (self.pairs.join(spread.hint("shuffle_hash"), ["node", "part"])
-                .groupBy(F.col(self.far).alias("node")).agg(F.sum(F.col("score") * F.col("m")).alias("score")))
-
-
-def _shares(scores: DataFrame) -> DataFrame:
-    """``scores``, stored and divided by their total."""
-    scores = scores.checkpoint()
-    total = scores.agg(F.sum("score")).first()[0]
-    return scores.select("node", (F.col("score") / F.lit(total or 1.0)).alias("score"))
+def _total(scores: DataFrame) -> float:
+    return scores.agg(F.sum("total")).first()[0] or 1.0
 
 
 def hubs_and_authorities(graph: Graph, k: int = 15) -> DataFrame:
@@ -51,18 +23,15 @@ def hubs_and_authorities(graph: Graph, k: int = 15) -> DataFrame:
     that start from equal hub scores.  Each kind of score adds up to 1; a page
     without in-links has authority 0, one without out-links hub score 0.
     Repeated links count each time."""
-    named = stored(named_pages(graph), "named-pages")
-    pairs = named.where("m > 0")
-    by_source, by_target = _Side(pairs, "src", "dst"), _Side(pairs, "dst", "src")
+    links = LinkBlocks(graph)
     try:
-        hubs = pairs.select(F.col("src").alias("node"), F.lit(1.0).alias("score")).distinct()
-        for _ in range(max(1, k) - 1):
-            hubs = _shares(by_target.sums(by_source.sums(hubs)))  # the scale of authorities cancels out
-        authorities = _shares(by_source.sums(hubs))
-        hubs = _shares(by_target.sums(authorities))
+        hubs, total = links.step(lambda sums, leaving, _: sums + 1.0), 1.0
+        for _ in range(max(1, k)):
+            # The scale of authorities cancels out.
+            authorities = links.step(lambda sums, leaving, _, total=total: sums / total, hubs, go=TARGETS)
+            hubs = links.step(lambda sums, leaving, _: sums, authorities, come=SOURCES)
+            total = _total(hubs)
     finally:
-        by_source.pairs.unpersist()
-        by_target.pairs.unpersist()
-    score = F.coalesce("score", F.lit(0.0))
-    return (page_set(named).join(authorities, "node", "left").select("node", score.alias("authority"))
-            .join(hubs, "node", "left").select("node", "authority", score.alias("hub")))
+        links.release()
+    return links.by_page(authority=authorities, hub=hubs).select(
+        "node", (F.col("authority") / F.lit(_total(authorities))).alias("authority"), (F.col("hub") / F.lit(total)).alias("hub"))
