@@ -26,9 +26,9 @@ def hubs_and_authorities(graph: Graph, k: int = 15) -> DataFrame:
     links = LinkBlocks(graph)
     try:
         hubs, total = links.step(lambda sums, leaving, _: sums + 1.0), 1.0
-        for _ in range(max(1, k)):
+        for left in reversed(range(max(1, k))):
             # The scale of authorities cancels out.
-            authorities = links.step(lambda sums, leaving, _, total=total: sums / total, hubs, go=TARGETS)
+            authorities = links.step(lambda sums, leaving, _, total=total: sums / total, hubs, go=TARGETS, keep=not left)
             hubs = links.step(lambda sums, leaving, _: sums, authorities, come=SOURCES)
             total = _total(hubs)
     finally:
